@@ -15,6 +15,7 @@ two just repeats the step.
 from __future__ import annotations
 
 import hashlib
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,8 +70,15 @@ def try_read_parquet(spark: SparkSession, path: str, schema: T.StructType | None
         return None
 
 
+_LOG_LOCK = threading.Lock()
+
+
 class StepLog:
-    """Append-only record of finished steps of one job: step name -> data path."""
+    """Append-only record of finished steps of one job: step name -> data path.
+
+    Appends from threads of one application are serialised, because two
+    concurrent Spark appends to one folder would share its temporary files.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -85,7 +93,8 @@ class StepLog:
 
     def record(self, step: str, path: str, note: str = "") -> None:
         row = self.spark.createDataFrame([(step, path, note)], _LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.path)
+        with _LOG_LOCK:
+            row.coalesce(1).write.mode("append").parquet(self.path)
 
 
 def write_step(spark: SparkSession, log: StepLog, step: str, df: DataFrame,
