@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from panelcast.config import DEFAULT_SPEC, PanelSpec
 from panelcast.functions.columns import month_index
 from panelcast.operators.history import SALES_COLUMNS, latest_lines, split_valid
-from panelcast.sources.schemas import SALES
 from panelcast.sources.store import checkpoint_root, try_read_parquet
 
 PARTITIONS = ("mt", "bucket")
@@ -38,7 +37,12 @@ def read_history_table(spark: SparkSession, path: str) -> DataFrame | None:
     return None if df is None else df.select(*SALES_COLUMNS)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+    """Replace, in the table at ``path``, exactly the partitions that ``df`` has rows for.
+
+    ``df`` is checkpointed first, so it may be derived from the very files it
+    replaces.
+    """
     spark = df.sparkSession
     checkpoint_root(spark)
     frozen = df.checkpoint(eager=True)
@@ -73,9 +77,8 @@ def merge_lines(batch: DataFrame, history_path: str, quarantine_path: str | None
                    .join(touched, list(PARTITIONS), "left_semi")
                    .select(*SALES_COLUMNS, *PARTITIONS))
             merged = old.unionByName(valid)
-        keys = list(spec.series_month_keys)
         latest = latest_lines(merged, spec)
-        _overwrite_partitions(latest.select(*SALES_COLUMNS, *PARTITIONS), history_path, PARTITIONS)
+        overwrite_partitions(latest.select(*SALES_COLUMNS, *PARTITIONS), history_path, PARTITIONS)
     valid.unpersist()
     if quarantine_path is not None:
         bad = invalid.cache()
@@ -87,7 +90,7 @@ def merge_lines(batch: DataFrame, history_path: str, quarantine_path: str | None
             if stored_q is not None:
                 merged_q = stored_q.where(F.col("reason").isin(reasons)).select(*bad.columns).unionByName(bad)
             merged_q = merged_q.dropDuplicates(["line_no"])
-            _overwrite_partitions(merged_q, quarantine_path, ("reason",))
+            overwrite_partitions(merged_q, quarantine_path, ("reason",))
         bad.unpersist()
     return counts
 

@@ -36,6 +36,7 @@ from panelcast.operators.encoding import apply_codes, natural_order_codes, strin
 from panelcast.operators.features import with_feature_vector
 from panelcast.operators.lags import add_lags
 from panelcast.operators.split import role_bounds
+from panelcast.operators.upsert import overwrite_partitions
 from panelcast.plans.common import Inputs
 from panelcast.sources.store import StepLog, job_dir, new_run_dir
 
@@ -337,3 +338,28 @@ def score_with_means(rows: DataFrame, by: str, valid_offset: int) -> DataFrame:
         (F.sum("_sl") / F.sum("_n")).alias("label_mean")).select(
         F.col(by), (F.col(by) - valid_offset).cast("int").alias("valid_month"),
         "n_models", "n_skipped", "score", "pred_mean", "label_mean")
+
+
+PANEL_STORE_COLUMNS = ["id", "province", "adcode", "model", "bodyType", "regYear", "regMonth",
+                       "salesVolume", "label", "is_future", "seq", "mt"]
+
+
+def store_panel(panel: DataFrame, path: str) -> DataFrame:
+    """Store a panel partitioned by month index, so one month can be updated alone."""
+    panel.select(*PANEL_STORE_COLUMNS).write.mode("errorifexists").partitionBy("mt").parquet(path)
+    return panel.sparkSession.read.parquet(path)
+
+
+def write_back_month(spark: SparkSession, path: str, forecasts: DataFrame, m: int,
+                     spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Merge month ``m``'s forecasts into the stored panel, rewriting only partition ``mt=m``.
+
+    The partition is read through partition pruning, updated by series-month
+    and checkpointed before it replaces the old one, so the write never reads
+    the files it overwrites. Merging the same forecasts again leaves the
+    panel unchanged.
+    """
+    month = spark.read.parquet(path).where(F.col("mt") == m)
+    updated = apply_forecasts(month, forecasts.where(F.col("mt") == m), spec)
+    overwrite_partitions(updated.select(*PANEL_STORE_COLUMNS), path, ("mt",))
+    return spark.read.parquet(path)

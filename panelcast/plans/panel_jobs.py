@@ -20,7 +20,8 @@ from panelcast.operators.encoding import (
 from panelcast.operators.features import feature_array, feature_names
 from panelcast.operators.lags import add_lags, calendar_lag as lag_expr
 from panelcast.operators.panel import attach_covariates
-from panelcast.operators.split import add_split_flags
+from panelcast.operators.split import add_split_flags, role_bounds
+from panelcast.operators.upsert import overwrite_partitions
 from panelcast.plans.common import Inputs
 from panelcast.sources.store import job_dir, new_run_dir
 
@@ -156,3 +157,36 @@ def joined_panel_dump(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFA
     path = new_run_dir(job_dir(spark, "joined_panel_dump", data_dir))
     return write_joined_panel(inp.joined, path)
 
+
+
+EXPORT_FEATURES = ("regYear", "regMonth", "adcode", "bodyType", "model")
+
+
+def write_feature_sets(features: DataFrame, path: str, targets: tuple[int, ...],
+                       spec: PanelSpec = DEFAULT_SPEC) -> None:
+    """Write every (target, role) feature set under its own ``target=/role=`` partition.
+
+    A row belongs to several sets (a training month is also a refit month),
+    so memberships are exploded and written in one job. Writing a target
+    again replaces its partitions whole and leaves the others as they are.
+    """
+    members = []
+    for m in targets:
+        for role, (lo, hi) in role_bounds(m, spec).items():
+            members.append(F.when(F.col("mt").between(lo, hi),
+                                  F.struct(F.lit(m).alias("target"), F.lit(role).alias("role"))))
+    exploded = (features.withColumn("_set", F.explode(F.filter(F.array(*members), lambda x: x.isNotNull())))
+                .select("*", "_set.target", "_set.role").drop("_set"))
+    overwrite_partitions(exploded, path, ("target", "role"))
+
+
+def feature_set_export(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Store train, validation, refit and test feature sets of every target month; summarise them."""
+    inp = Inputs(spark, data_dir, spec)
+    lags = lag_table(inp)
+    cols = ["id", "mt", "label", *EXPORT_FEATURES, *spec.lag_names()]
+    path = new_run_dir(job_dir(spark, "feature_set_export", data_dir))
+    write_feature_sets(lags.select(*cols), path, spec.targets, spec)
+    stored = spark.read.parquet(path)
+    return stored.groupBy(F.col("target").cast("int").alias("target"), "role").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("label").alias("n_labelled"))

@@ -23,7 +23,7 @@ from panelcast.config import DEFAULT_SPEC, PanelSpec
 from panelcast.functions.columns import month_end_start, valid_sales_line
 from panelcast.operators.lags import add_lags
 from panelcast.operators.panel import attach_covariates
-from panelcast.operators.upsert import (_overwrite_partitions, merge_lines, read_history_table,
+from panelcast.operators.upsert import (overwrite_partitions, merge_lines, read_history_table,
                                         with_partition_columns)
 from panelcast.sources.schemas import SALES
 from panelcast.sources.store import job_dir, try_read_parquet
@@ -102,7 +102,7 @@ def refresh_month_totals(spark: SparkSession, tables: HistoryTables, months: lis
          .groupBy("model", spec.year_col, spec.month_col, "mt")
          .agg(F.sum(spec.target_col).cast("long").alias("total_volume"),
               F.count(F.lit(1)).alias("n_regions")))
-    _overwrite_partitions(t, totals_path, ("mt",))
+    overwrite_partitions(t, totals_path, ("mt",))
 
 
 def _touched_months(batch: DataFrame, spec: PanelSpec) -> list[int]:
@@ -165,7 +165,7 @@ def streaming_watermarked_month_totals(spark: SparkSession, data_dir: str, days:
             touched = [r[0] for r in late.select("mt").distinct().collect()]
             merged = late if stored is None else stored.where(F.col("mt").isin(touched)) \
                 .select(*late.columns).unionByName(late)
-            _overwrite_partitions(merged.dropDuplicates(["line_no"]), late_path, ("mt",))
+            overwrite_partitions(merged.dropDuplicates(["line_no"]), late_path, ("mt",))
         merge_lines(valid.where(~F.col("_late")).drop("_late"), on_time.history, None,
                     on_time.n_buckets, spec)
         hist = try_read_parquet(spark, on_time.history)
@@ -186,7 +186,7 @@ def streaming_watermarked_month_totals(spark: SparkSession, data_dir: str, days:
                      F.coalesce("n_series", F.lit(0)).cast("long").alias("n_series"),
                      F.coalesce("n_late", F.lit(0)).cast("long").alias("n_late"))
         if months:
-            _overwrite_partitions(t, totals, ("mt",))
+            overwrite_partitions(t, totals, ("mt",))
         valid.unpersist()
 
     run_available(sales_stream(spark, feed_path(data_dir, "monthly_sales")),
@@ -228,7 +228,7 @@ def refresh_lags(spark: SparkSession, tables: HistoryTables, buckets: list[int],
     rows = hist.where(F.col("bucket").isin(buckets)).select(
         *spec.series_keys, "mt", "bucket", F.col(spec.target_col).alias("label"))
     lagged = add_lags(rows, (("label", max_lag),), spec)
-    _overwrite_partitions(lagged, lag_path, ("bucket",))
+    overwrite_partitions(lagged, lag_path, ("bucket",))
 
 
 def incremental_lag_refresh(spark: SparkSession, data_dir: str, max_lag: int = 12,
