@@ -34,9 +34,12 @@ def exact_glob(path: str) -> str:
     """A glob matching exactly ``path``.
 
     A file stream source needs a folder or a glob; this lets one Parquet
-    file, or a folder of them, be streamed alike.
+    file, or a folder of them, be streamed alike. A path that already is a
+    glob is returned unchanged.
     """
     path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
     return f"{path[:-1]}[{path[-1]}]"
 
 
