@@ -49,6 +49,9 @@ class BoostingPreset:
     refit_extra: int = 100
     category_coding: str = "unordered"
     max_bins: int = 32
+    # Rounds between checkpoints of the boosting state: bounds the lineage a
+    # lost executor forces Spark to recompute, at the price of one write.
+    checkpoint_every: int = 50
 
     def with_rounds(self, n: int) -> "BoostingPreset":
         return replace(self, max_rounds=n)
@@ -90,7 +93,8 @@ def _gbt(preset: BoostingPreset, n_rounds: int, features: str, label: str,
         maxIter=n_rounds, stepSize=preset.learning_rate, maxDepth=preset.max_depth,
         subsamplingRate=preset.subsample, featureSubsetStrategy=strategy,
         minInstancesPerNode=preset.min_rows_per_leaf, seed=preset.seed,
-        maxBins=max(preset.max_bins, categorical_bins), cacheNodeIds=True, checkpointInterval=10)
+        maxBins=max(preset.max_bins, categorical_bins), cacheNodeIds=False,
+        checkpointInterval=preset.checkpoint_every)
 
 
 @dataclass
