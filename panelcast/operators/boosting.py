@@ -57,10 +57,14 @@ class BoostingPreset:
         return replace(self, max_rounds=n)
 
 
+# Shallow presets split on 255 histogram bins, as single-machine boosting
+# libraries do by default; the deep preset keeps Spark's 32, because the
+# histogram of every node of a depth-10 level is aggregated and 255 bins
+# would make each of its 675 trees several times slower.
 SQUARED = BoostingPreset("squared", "squared", 2000, 0.05, 5, subsample=0.9, feature_fraction=0.7,
-                         min_rows_per_leaf=5, seed=2019, patience=100)
+                         min_rows_per_leaf=5, seed=2019, patience=100, max_bins=255)
 GAMMA = BoostingPreset("gamma", "gamma", 2000, 0.05, 5, subsample=0.9, feature_fraction=0.7,
-                       seed=2019, patience=100, category_coding="string_sorted")
+                       seed=2019, patience=100, category_coding="string_sorted", max_bins=255)
 DEEP = BoostingPreset("deep", "squared", 675, 0.01, 10, seed=2019)
 
 PRESETS = {p.name: p for p in (SQUARED, GAMMA, DEEP)}

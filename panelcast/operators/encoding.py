@@ -94,8 +94,10 @@ def apply_codes(panel: DataFrame, codes: DataFrame, columns: tuple[str, ...],
                 suffix: str = "_code", null_text: str | None = None) -> DataFrame:
     """Add ``{col}{suffix}`` for each column by joining its dictionary.
 
-    Values are matched in text form; with ``null_text`` a null value is
-    matched as that text. Dictionaries are small and joined per column.
+    Values are matched in text form, a null value matching a null entry of
+    the dictionary (as the natural-order codes have); with ``null_text`` a
+    null value is matched as that text. Dictionaries are small and joined
+    per column.
     """
     out = panel
     for c in columns:
@@ -104,7 +106,7 @@ def apply_codes(panel: DataFrame, codes: DataFrame, columns: tuple[str, ...],
         v = F.col(c).cast("string")
         if null_text is not None:
             v = F.coalesce(v, F.lit(null_text))
-        out = out.withColumn(f"_k_{c}", v).join(d, F.col(f"_k_{c}") == F.col(f"_v_{c}"), "left") \
+        out = out.withColumn(f"_k_{c}", v).join(d, F.col(f"_k_{c}").eqNullSafe(F.col(f"_v_{c}")), "left") \
                  .drop(f"_k_{c}", f"_v_{c}")
     return out
 

@@ -177,6 +177,9 @@ class ForecastRun:
                                   .alias(f"{c}_te"))
                 out = out.join(te, f"{c}_code", "left").withColumn(
                     f"{c}_te", F.coalesce(F.col(f"{c}_te"), F.lit(prior)))
+        for c in nominal:
+            # A value the dictionary lacks takes the shared unseen code, never -1.
+            out = out.withColumn(f"{c}_code", F.coalesce(F.col(f"{c}_code"), F.lit(arity[c] - 1)))
         cols = self._feature_cols(nominal, encoded)
         nom = {f"{c}_code": arity[c] for c in nominal}
         out = with_feature_vector(out, cols, nom, self.spec.missing_fill)

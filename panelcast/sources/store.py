@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 # Bump when a job's output for the same inputs would change, so restart
 # state written by an older version is not reused.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("step", T.StringType()),
