@@ -44,7 +44,7 @@ class PanelSpec:
     missing_fill: float = -1.0
     # Lookups whose row count is at most this are broadcast; larger ones
     # are shuffled. Counted before the join, never assumed.
-    broadcast_rows: int = 2_000_000
+    broadcast_rows: int = 1_000_000
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property

@@ -22,17 +22,22 @@ def month_index(year: str | Column = "regYear", month: str | Column = "regMonth"
 def valid_sales_line(spec: PanelSpec = DEFAULT_SPEC) -> Column:
     """A sales line counts when its month is a history month and its volume is a count.
 
-    Null comparisons make the whole predicate null, so it is wrapped to be a
-    strict boolean usable for splitting.
+    A plain conjunction of comparisons, so a ``where`` on it reaches the
+    Parquet scan as pushed filters. It is null when a compared column is
+    null; use :func:`is_valid_line` where a strict boolean is needed.
     """
     lo, hi = spec.history_years
-    ok = (
+    return (
         F.col(spec.month_col).between(1, 12)
         & F.col(spec.year_col).between(lo, hi)
         & F.col(spec.target_col).isNotNull()
         & (F.col(spec.target_col) >= 0)
     )
-    return F.coalesce(ok, F.lit(False))
+
+
+def is_valid_line(spec: PanelSpec = DEFAULT_SPEC) -> Column:
+    """:func:`valid_sales_line` as a strict boolean (null comparisons count as invalid)."""
+    return F.coalesce(valid_sales_line(spec), F.lit(False))
 
 
 def invalid_reason(spec: PanelSpec = DEFAULT_SPEC) -> Column:

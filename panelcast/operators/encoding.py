@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.joins import lookup_join
+
 NUMERIC_CATEGORIES = ("adcode", "regMonth")
 
 
@@ -106,8 +108,8 @@ def apply_codes(panel: DataFrame, codes: DataFrame, columns: tuple[str, ...],
         v = F.col(c).cast("string")
         if null_text is not None:
             v = F.coalesce(v, F.lit(null_text))
-        out = out.withColumn(f"_k_{c}", v).join(d, F.col(f"_k_{c}").eqNullSafe(F.col(f"_v_{c}")), "left") \
-                 .drop(f"_k_{c}", f"_v_{c}")
+        out = lookup_join(out.withColumn(f"_k_{c}", v), d,
+                          F.col(f"_k_{c}").eqNullSafe(F.col(f"_v_{c}"))).drop(f"_k_{c}", f"_v_{c}")
     return out
 
 

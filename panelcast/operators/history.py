@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_SPEC, PanelSpec
-from panelcast.functions.columns import invalid_reason, month_index, valid_sales_line
+from panelcast.functions.columns import invalid_reason, is_valid_line, month_index, valid_sales_line
 
 SALES_COLUMNS = ["line_no", "province", "adcode", "model", "bodyType",
                  "regYear", "regMonth", "salesVolume", "loaded_at"]
@@ -25,7 +25,7 @@ def split_valid(sales: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> tuple[DataF
     """(valid lines, quarantined lines with a ``reason`` column). Together they are the input."""
     reason = invalid_reason(spec)
     valid = sales.where(valid_sales_line(spec))
-    quarantine = sales.where(~valid_sales_line(spec)).withColumn("reason", reason)
+    quarantine = sales.where(~is_valid_line(spec)).withColumn("reason", reason)
     return valid, quarantine
 
 

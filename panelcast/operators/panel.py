@@ -2,10 +2,11 @@
 
 Joins are plain equi-joins. The covariate lookups are aggregated first, so
 each key meets at most one row and a join can never multiply panel rows.
-Lookup sides are left to the planner: with adaptive execution on, a side is
-broadcast only after its real shuffled size is measured below
-``spark.sql.adaptive.autoBroadcastJoinThreshold``, and shuffled otherwise,
-so nothing whose size grows with the data is broadcast unchecked.
+The search lookup grows with series-months and is joined by the planner's
+choice (with adaptive execution, broadcast only after its measured size is
+below the threshold). The per-model lookups (discussion counts, body types)
+are counted first and broadcast only under a row bound, so the panel is
+never shuffled just to meet them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_SPEC, PanelSpec
 from panelcast.functions.columns import month_index
+from panelcast.operators.joins import lookup_join
 
 SEARCH_KEYS = ("province", "adcode", "model", "regYear", "regMonth")
 REPLY_KEYS = ("model", "regYear", "regMonth")
@@ -79,7 +81,7 @@ def attach_covariates(rows: DataFrame, search: DataFrame, replies: DataFrame) ->
     s_cond = [rows[k].eqNullSafe(s[f"_s_{k}"]) if k == "province" else rows[k] == s[f"_s_{k}"]
               for k in SEARCH_KEYS]
     r_cond = [rows[k] == r[f"_r_{k}"] for k in REPLY_KEYS]
-    out = (rows.join(s, s_cond, "left").join(r, r_cond, "left")
+    out = (lookup_join(rows.join(s, s_cond, "left"), r, r_cond)
            .drop(*[f"_s_{k}" for k in SEARCH_KEYS], *[f"_r_{k}" for k in REPLY_KEYS]))
     return (out.withColumn("has_search", F.coalesce("has_search", F.lit(False)))
                .withColumn("has_replies", F.coalesce("has_replies", F.lit(False))))
@@ -93,7 +95,7 @@ def model_body_types(sales: DataFrame) -> DataFrame:
 def backfill_body_type(panel: DataFrame, sales: DataFrame) -> DataFrame:
     """Replace every row's bodyType by its model's; models never sold get null."""
     bt = model_body_types(sales)
-    return panel.drop("bodyType").join(bt, "model", "left").select(*panel.columns)
+    return lookup_join(panel.drop("bodyType"), bt, "model").select(*panel.columns)
 
 
 def stack_panel(history: DataFrame, requests: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
