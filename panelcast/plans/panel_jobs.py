@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_SPEC, PanelSpec
+from panelcast.functions.columns import valid_sales_line
 from panelcast.operators.encoding import (
     category_cardinality as cardinality_of,
     first_seen_codes,
@@ -34,10 +35,13 @@ def history_horizon_union(spark: SparkSession, data_dir: str,
 
     History rows get request id 0; ``label`` copies the sales measure;
     ``row_ord`` orders history by line_no and then requests by id, offset
-    past the largest line_no (one scalar aggregate) so it stays one bigint.
+    past the largest line_no so it stays one bigint. The largest line_no of
+    the history is that of all valid lines, so the offset is one scan-side
+    aggregate with pushed filters, not a second history aggregation.
     """
     inp = Inputs(spark, data_dir, spec)
-    offset = inp.history.agg(F.coalesce(F.max("line_no"), F.lit(0))).first()[0]
+    valid = inp.feeds.sales.where(valid_sales_line(spec))
+    offset = valid.agg(F.coalesce(F.max("line_no"), F.lit(0))).first()[0]
     min_id = inp.feeds.requests.agg(F.coalesce(F.min("id"), F.lit(0))).first()[0]
     shift = int(offset) - int(min_id) + 1
     p = inp.panel
@@ -124,7 +128,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT
     """
     inp = Inputs(spark, data_dir, spec)
     lags = lag_table(inp)
-    codes = first_seen_codes(inp.feature_panel, ("model", "bodyType"))
+    codes = first_seen_codes(inp.backfilled, ("model", "bodyType"))
     coded = apply_codes(lags, codes, ("bodyType", "model"))
     cols = [c if c not in ("bodyType", "model") else f"{c}_code" for c in feature_names(spec)]
     return coded.select("id", "adcode", "model", "mt",
