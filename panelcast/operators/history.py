@@ -4,9 +4,10 @@ The sales feed re-delivers and restates lines. The current value of a
 series-month is its valid line with the largest ``line_no``; that rule makes
 the result independent of batch order and of repeated deliveries.
 
-``max_by`` over a struct of the line's columns is one hash aggregation with a
-map-side partial step, so a car model holding a large share of all lines is
-pre-reduced in every task before the shuffle; no window sort is needed.
+``max_by`` over a struct of the line's columns is one aggregation with a
+partial step before the shuffle. Its buffer is variable-width, so Spark runs
+it sort-based, which spills rather than fails; a series-month only holds its
+few re-delivered lines, so no group is hot.
 """
 
 from __future__ import annotations
