@@ -89,15 +89,14 @@ def _keyed_ingest(spark: SparkSession, data_dir: str, job: str, df: DataFrame, k
 def search_feed_ingest(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per (province, adcode, model, year, month) search key; conflicts quarantined."""
     df = Inputs(spark, data_dir, spec).feeds.search
-    return _keyed_ingest(spark, data_dir, "search_feed_ingest", df,
-                         ["province", "adcode", "model", "regYear", "regMonth"], ["popularity"],
+    return _keyed_ingest(spark, data_dir, "search_feed_ingest", df, SEARCH_KEYS, ["popularity"],
                          SEARCH, spec)
 
 
 def reply_feed_ingest(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per (model, year, month) of discussion counts; conflicts quarantined."""
     df = Inputs(spark, data_dir, spec).feeds.replies
-    return _keyed_ingest(spark, data_dir, "reply_feed_ingest", df, ["model", "regYear", "regMonth"],
+    return _keyed_ingest(spark, data_dir, "reply_feed_ingest", df, REPLY_KEYS,
                          ["carCommentVolum", "newsReplyVolum"], REPLIES, spec)
 
 
@@ -115,15 +114,40 @@ def flag_requests(requests: DataFrame, sales: DataFrame, spec: PanelSpec = DEFAU
                       "has_history", "repeat_of")
 
 
+def check_request_ids(requests: DataFrame) -> None:
+    """Fail when a request id is null or used twice: forecasts are delivered by id."""
+    ids = requests.agg(F.count_if(F.col("id").isNull()).alias("null_ids"),
+                       (F.count("id") - F.count_distinct("id")).alias("repeated_ids")).first()
+    if ids["null_ids"] or ids["repeated_ids"]:
+        raise ValueError(f"forecast requests: {ids['null_ids']} null and "
+                         f"{ids['repeated_ids']} repeated ids")
+
+
+SEARCH_KEYS = ["province", "adcode", "model", "regYear", "regMonth"]
+REPLY_KEYS = ["model", "regYear", "regMonth"]
+
+
+def validate_feeds(inp: Inputs, out_dir: str) -> dict[str, int]:
+    """Check all four feeds and write each one's quarantined rows under ``out_dir``."""
+    spec = inp.spec
+    check_request_ids(inp.feeds.requests)
+    _, bad_sales = split_valid(inp.feeds.sales, spec)
+    _, bad_search = validate_keyed_feed(inp.feeds.search, SEARCH_KEYS, ["popularity"], spec)
+    _, bad_replies = validate_keyed_feed(inp.feeds.replies, REPLY_KEYS,
+                                         ["carCommentVolum", "newsReplyVolum"], spec)
+    counts = {}
+    for name, bad in (("sales", bad_sales), ("search", bad_search), ("replies", bad_replies)):
+        bad.write.parquet(f"{out_dir}/{name}")
+        counts[name] = inp.spark.read.schema(bad.schema).parquet(f"{out_dir}/{name}").count()
+    log.info("quarantined %s", counts)
+    return counts
+
+
 def request_feed_ingest(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Validate forecast requests: ids must be present and unique; flag history and repeats."""
     inp = Inputs(spark, data_dir, spec)
     req = inp.feeds.requests
-    ids = req.agg(F.count_if(F.col("id").isNull()).alias("null_ids"),
-                  (F.count("id") - F.count_distinct("id")).alias("repeated_ids")).first()
-    if ids["null_ids"] or ids["repeated_ids"]:
-        raise ValueError(f"forecast requests: {ids['null_ids']} null and "
-                         f"{ids['repeated_ids']} repeated ids")
+    check_request_ids(req)
     flagged = flag_requests(req, inp.feeds.sales, spec)
     lo, hi = min(spec.targets), max(spec.targets)
     outside = flagged.where(~F.coalesce(F.col("mt").between(lo, hi), F.lit(False))).count()

@@ -19,9 +19,9 @@ from panelcast.config import DEFAULT_SPEC, PanelSpec
 from panelcast.functions.columns import clip_round
 from panelcast.functions.metrics import forecast_score
 from panelcast.operators import boosting
-from panelcast.operators.history import split_valid
 from panelcast.operators.split import role_bounds
 from panelcast.plans.forecast import ForecastRun
+from panelcast.plans.ingest import validate_feeds
 from panelcast.plans.panel_jobs import write_joined_panel
 from panelcast.sources.store import new_run_dir
 
@@ -152,9 +152,8 @@ def _recursive(spark, data_dir, preset, spec, job: str) -> DataFrame:
     run = ForecastRun(spark, data_dir, preset, spec)
     inp = run.inputs
     if "inputs_checked" not in run.log.finished():
-        _, bad = split_valid(inp.feeds.sales, spec)
         qpath = new_run_dir(f"{run.log.base}/quarantine")
-        bad.write.parquet(qpath)
+        validate_feeds(inp, qpath)
         write_joined_panel(inp.joined, new_run_dir(f"{run.log.base}/joined_panel"))
         run.log.record("inputs_checked", qpath)
     rows = run.run()
