@@ -18,6 +18,7 @@ from panelcast.functions.columns import month_index, valid_sales_line
 from panelcast.operators.history import split_valid
 from panelcast.operators.upsert import arrival_batches, merge_lines, read_history_table
 from panelcast.plans.common import Inputs
+from panelcast.sources.csv_io import read_csv, write_csv
 from panelcast.sources.schemas import REPLIES, REQUESTS, SALES, SEARCH
 from panelcast.sources.store import job_dir, new_run_dir
 
@@ -169,27 +170,6 @@ def sales_history_upsert(spark: SparkSession, data_dir: str, unit: str = "quarte
     return read_history_table(spark, f"{run}/history")
 
 
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "nullValue": "",
-    "emptyValue": '""',
-    "encoding": "UTF-8",
-}
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    df.write.options(**CSV_OPTIONS).csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
-
-
 def csv_roundtrip(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Write the four feeds as CSV with a header, read them back with their schemas, count losses."""
     f = Inputs(spark, data_dir, spec).feeds

@@ -23,6 +23,7 @@ from panelcast.operators.split import role_bounds
 from panelcast.plans.forecast import ForecastRun
 from panelcast.plans.ingest import validate_feeds
 from panelcast.plans.panel_jobs import write_joined_panel
+from panelcast.sources.csv_io import export_forecasts
 from panelcast.sources.store import new_run_dir
 
 log = logging.getLogger(__name__)
@@ -164,8 +165,10 @@ def _recursive(spark, data_dir, preset, spec, job: str) -> DataFrame:
     out = rows.select("id", F.col("value").cast("long").alias("forecastVolum"))
     path = new_run_dir(f"{run.log.base}/output")
     out.write.parquet(path)
+    stored = spark.read.parquet(path)
+    export_forecasts(stored, f"{path}_csv")
     log.info("%s forecasts written to %s", job, path)
-    return spark.read.parquet(path)
+    return stored
 
 
 def recursive_sales_forecast(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

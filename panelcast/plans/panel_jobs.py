@@ -24,6 +24,7 @@ from panelcast.operators.panel import attach_covariates
 from panelcast.operators.split import add_split_flags, role_bounds
 from panelcast.operators.upsert import overwrite_partitions
 from panelcast.plans.common import Inputs
+from panelcast.sources.csv_io import read_csv, write_csv
 from panelcast.sources.store import job_dir, new_run_dir
 
 CATEGORIES = ("adcode", "bodyType", "model", "regMonth")
@@ -148,8 +149,17 @@ PANEL_DUMP_COLUMNS = ["id", "province", "adcode", "model", "bodyType", "regYear"
                       "salesVolume", "popularity", "carCommentVolum", "newsReplyVolum", "label"]
 
 
-def write_joined_panel(joined: DataFrame, path: str) -> DataFrame:
-    """Write the joined panel, partitioned by month index, and return the stored copy."""
+def write_joined_panel(joined: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write the joined panel and return the stored copy.
+
+    Parquet is partitioned by month index; ``fmt="csv"`` writes a CSV folder
+    with a header instead, carrying ``is_future`` and ``seq``, which give the
+    panel order (history by line_no, then requests by id).
+    """
+    if fmt == "csv":
+        out = joined.select(*PANEL_DUMP_COLUMNS, "is_future", "seq")
+        write_csv(out, path)
+        return read_csv(joined.sparkSession, path, out.schema)
     out = joined.select(*PANEL_DUMP_COLUMNS, "mt")
     out.write.mode("errorifexists").partitionBy("mt").parquet(path)
     return out.sparkSession.read.parquet(path).select(*PANEL_DUMP_COLUMNS)

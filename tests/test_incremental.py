@@ -16,7 +16,7 @@ from panelcast.streaming.sales_stream import HistoryTables, ingest_stream
 
 
 def _rows(df, cols):
-    return sorted(tuple(_norm(v) for v in r) for r in df.select(*cols).collect())
+    return sorted((tuple(_norm(v) for v in r) for r in df.select(*cols).collect()), key=repr)
 
 
 def _feed(spark, data_root):
@@ -68,3 +68,22 @@ def test_calendar_lag_equals_self_lookup(spark, rows, k):
     out = add_lags(df.repartition(random.randint(1, 4)), (("label", k),))
     got = sorted(tuple(r) for r in out.select("adcode", "model", "mt", "label", f"shift_label_{k}").collect())
     assert got == brute_force_lag(rows, k)
+
+
+def test_csv_panel_round_trip_keeps_nulls_and_order(spark, data_root, scratch_dir):
+    from panelcast.plans.common import Inputs
+    from panelcast.plans.panel_jobs import PANEL_DUMP_COLUMNS, write_joined_panel
+    inp = Inputs(spark, str(data_root / "sf0.001"))
+    cols = [*PANEL_DUMP_COLUMNS, "is_future", "seq"]
+    back = write_joined_panel(inp.joined, f"{scratch_dir}/panel_csv", fmt="csv")
+    assert _rows(back, cols) == _rows(inp.joined, cols)
+
+
+def test_csv_reads_with_and_without_schema(spark, scratch_dir):
+    from panelcast.sources.csv_io import read_csv, write_csv
+    # Made-up text with commas, quotes, blanks at both ends and accents.
+    df = spark.createDataFrame([(1, ' a, "b" ', None), (2, "Zürich", 3.5)], "k int, s string, x double")
+    write_csv(df, f"{scratch_dir}/t.csv", single_file=True, order_by=["k"])
+    assert _rows(read_csv(spark, f"{scratch_dir}/t.csv", df.schema), df.columns) == _rows(df, df.columns)
+    inferred = read_csv(spark, f"{scratch_dir}/t.csv")
+    assert dict(inferred.dtypes)["k"] == "int" and inferred.count() == 2
