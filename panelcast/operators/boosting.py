@@ -123,7 +123,9 @@ def fit_squared(train: DataFrame, valid: DataFrame | None, preset: BoostingPrese
         losses = (model.evaluateEachIteration(valid, "squared") if valid is not None else [])
         b = n if not losses or preset.patience is None else best_round(list(losses), preset.patience)[0]
         return FitResult(model, n, b if n_rounds is None else n, n, list(losses))
-    n = min(preset.max_rounds, 2 * preset.patience + 1)
+    # Start with room for the best round to lie three patience windows in;
+    # the result does not depend on the starting budget, only the work does.
+    n = min(preset.max_rounds, 4 * preset.patience + 1)
     while True:
         model = _gbt(preset, n, features, label, categorical_bins).fit(train)
         losses = list(model.evaluateEachIteration(valid, "squared"))
