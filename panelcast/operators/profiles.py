@@ -165,3 +165,38 @@ def horizon_coverage(requests: DataFrame, history: DataFrame, sales: DataFrame,
         F.count_if(F.coalesce("_has_ya", F.lit(False))).alias("n_with_year_ago"),
         F.count_if(F.col("_body").isNotNull()).alias("n_known_body"),
         F.count_if(F.col("_sold").isNull()).alias("n_new_model"))
+
+
+def seasonality_index(history: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per car model and calendar month: national volume against the model's mean month.
+
+    index = mean national volume of the model in that calendar month over the
+    history years / mean national volume of the model over all its history
+    months. Values above 1 mark a strong month. Two partial aggregations and
+    one join on the model; no per-row state.
+    """
+    national = history.groupBy("model", spec.year_col, spec.month_col).agg(
+        F.sum(spec.target_col).alias("_v"))
+    by_month = national.groupBy("model", spec.month_col).agg(
+        F.avg("_v").alias("mean_volume"), F.count(F.lit(1)).alias("n_years"))
+    overall = national.groupBy("model").agg(F.avg("_v").alias("_mean_all"))
+    return by_month.join(overall, "model").select(
+        "model", spec.month_col, "n_years", "mean_volume",
+        F.when(F.col("_mean_all") != 0, F.col("mean_volume") / F.col("_mean_all")).alias("index"))
+
+
+def region_share_shift(history: DataFrame, years: tuple[int, int],
+                       spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per region: its share of national volume in each of two years, and the change."""
+    a, b = years
+    per = history.where(F.col(spec.year_col).isin(a, b)).groupBy("adcode").agg(
+        F.sum(F.when(F.col(spec.year_col) == a, F.col(spec.target_col))).alias("_a"),
+        F.sum(F.when(F.col(spec.year_col) == b, F.col(spec.target_col))).alias("_b"))
+    totals = history.where(F.col(spec.year_col).isin(a, b)).agg(
+        F.sum(F.when(F.col(spec.year_col) == a, F.col(spec.target_col))).alias("_ta"),
+        F.sum(F.when(F.col(spec.year_col) == b, F.col(spec.target_col))).alias("_tb")).first()
+    ta, tb = totals["_ta"] or 0, totals["_tb"] or 0
+    share_a = F.coalesce(F.col("_a"), F.lit(0)) / F.lit(float(ta)) if ta else F.lit(None).cast("double")
+    share_b = F.coalesce(F.col("_b"), F.lit(0)) / F.lit(float(tb)) if tb else F.lit(None).cast("double")
+    return per.select("adcode", share_a.alias("share_first"), share_b.alias("share_second"),
+                      (share_b - share_a).alias("share_change"))

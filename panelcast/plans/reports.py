@@ -123,3 +123,13 @@ def approx_heavy_models(spark: SparkSession, data_dir: str, min_share: float = 0
         return per_model.select("model", F.lit(None).cast("double").alias("approx_share")).where(F.lit(False))
     return (per_model.withColumn("approx_share", F.col("_p") / F.lit(float(total)))
             .where(F.col("approx_share") >= min_share).select("model", "approx_share"))
+
+
+def seasonality_index(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per car model and calendar month, how strong that month is against the model's mean month."""
+    return profiles.seasonality_index(Inputs(spark, data_dir, spec).history, spec)
+
+
+def region_share_shift(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per region, its share of national registrations in the first and second history year."""
+    return profiles.region_share_shift(Inputs(spark, data_dir, spec).history, spec.history_years, spec)
