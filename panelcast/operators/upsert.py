@@ -46,12 +46,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
     spark = df.sparkSession
     checkpoint_root(spark)
     frozen = df.checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        frozen.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Per-write option, so concurrent jobs of one session do not interfere.
+    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def merge_lines(batch: DataFrame, history_path: str, quarantine_path: str | None = None,
