@@ -20,8 +20,9 @@ row and feature sampling) to the Newton target of the gamma deviance.
 Early stopping follows the patience rule: the best round is the first round
 with the lowest validation loss such that ``patience`` further rounds bring
 no lower loss. Spark's GBT grows the same first trees for the same seed
-whatever the round budget, so the budget is doubled until the rule fires
-instead of always growing the maximum number of rounds.
+whatever the round budget, so the budget grows fourfold until the rule
+fires instead of always growing the maximum number of rounds; the discarded
+fits cost at most a third of the last one.
 """
 
 from __future__ import annotations
@@ -132,7 +133,7 @@ def fit_squared(train: DataFrame, valid: DataFrame | None, preset: BoostingPrese
         b, run = best_round(losses, preset.patience)
         if run < n or n >= preset.max_rounds:
             return FitResult(model, n, b, run, losses)
-        n = min(preset.max_rounds, 2 * n)
+        n = min(preset.max_rounds, 4 * n)
 
 
 class GammaBoostModel:
