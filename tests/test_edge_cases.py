@@ -184,3 +184,14 @@ def test_latest_lines_is_order_independent(spark):
                            (7, 1, "A", "SUV", 2016, 3, 3)])
     assert latest_lines(s).first()["salesVolume"] == 2
     assert latest_lines(s.orderBy(F.desc("line_no"))).first()["salesVolume"] == 2
+
+
+def test_request_ids_must_be_present_and_unique(spark):
+    from panelcast.plans.ingest import check_request_ids
+    from panelcast.sources.schemas import REQUESTS
+    ok = spark.createDataFrame([(1, "P", 1, "A", 2018, 1), (2, "P", 1, "A", 2018, 1)], REQUESTS)
+    check_request_ids(ok)
+    for bad in ([(1, "P", 1, "A", 2018, 1), (1, "P", 1, "A", 2018, 2)],
+                [(None, "P", 1, "A", 2018, 1)]):
+        with pytest.raises(ValueError, match="repeated ids|null"):
+            check_request_ids(spark.createDataFrame(bad, REQUESTS))
