@@ -114,22 +114,17 @@ def _touched_months(batch: DataFrame, spec: PanelSpec) -> list[int]:
     return [r[0] for r in v.select(mt.cast("int")).distinct().collect()]
 
 
-def streaming_model_month_totals(spark: SparkSession, data_dir: str,
-                                 spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """National volume per car model and month, kept current as the sales stream arrives.
-
-    A restated line replaces its series-month in the history table, and the
-    totals of the months a batch touches are recomputed from that table, so
-    restatements replace values instead of adding to them.
-    """
-    base = job_dir(spark, "streaming_model_month_totals", data_dir)
+def run_model_month_totals(spark: SparkSession, source: str, base: str,
+                           max_files_per_trigger: int | None = None,
+                           spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Stream ``source`` into the history and national totals kept under ``base``; return the totals."""
     tables = HistoryTables(base, spec=spec)
     totals = f"{base}/totals"
 
     def extra(batch: DataFrame, epoch: int) -> None:
         refresh_month_totals(spark, tables, _touched_months(batch, spec), totals)
 
-    ingest_stream(spark, feed_path(data_dir, "monthly_sales"), tables, extra=extra)
+    ingest_stream(spark, source, tables, max_files_per_trigger, extra=extra)
     out = try_read_parquet(spark, totals)
     if out is None:
         return spark.createDataFrame([], "model string, regYear int, regMonth int, "
@@ -137,22 +132,28 @@ def streaming_model_month_totals(spark: SparkSession, data_dir: str,
     return out.select("model", "regYear", "regMonth", "total_volume", "n_regions")
 
 
+def streaming_model_month_totals(spark: SparkSession, data_dir: str,
+                                 spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """National volume per car model and month, kept current as the sales stream arrives.
+
+    A restated line replaces its series-month in the history table, and the
+    totals of the months a batch touches are recomputed from that table, so
+    restatements replace values instead of adding to them.
+    """
+    return run_model_month_totals(spark, feed_path(data_dir, "monthly_sales"),
+                                  job_dir(spark, "streaming_model_month_totals", data_dir), spec=spec)
+
+
 def late_flag(spec: PanelSpec = DEFAULT_SPEC, days: int = 60):
     """True when a line arrived more than ``days`` days after its month ended."""
     close = month_end_start(spec.year_col, spec.month_col) + F.expr(f"INTERVAL {days} DAYS")
     return F.col("loaded_at") > close
 
 
-def streaming_watermarked_month_totals(spark: SparkSession, data_dir: str, days: int = 60,
-                                       spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Monthly national totals that close ``days`` days after the month: later lines only counted.
-
-    Lateness is decided per line from its own month and arrival time, so the
-    result does not depend on how the stream is cut into micro-batches. Late
-    lines go to a side table keyed by line_no; on-time lines are upserted and
-    the totals of touched months recomputed.
-    """
-    base = job_dir(spark, "streaming_watermarked_month_totals", data_dir, days)
+def run_watermarked_totals(spark: SparkSession, source: str, base: str, days: int = 60,
+                           max_files_per_trigger: int | None = None,
+                           spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Stream ``source`` into on-time history, late side table and closed totals under ``base``."""
     on_time = HistoryTables(f"{base}/on_time", spec=spec)
     late_path = f"{base}/late"
     totals = f"{base}/totals"
@@ -192,8 +193,7 @@ def streaming_watermarked_month_totals(spark: SparkSession, data_dir: str, days:
             overwrite_partitions(t, totals, ("mt",))
         valid.unpersist()
 
-    run_available(sales_stream(spark, feed_path(data_dir, "monthly_sales")),
-                  f"{base}/_stream", batch_fn)
+    run_available(sales_stream(spark, source, max_files_per_trigger), f"{base}/_stream", batch_fn)
     out = try_read_parquet(spark, totals)
     if out is None:
         return spark.createDataFrame([], "regYear int, regMonth int, total_volume long, "
@@ -203,6 +203,24 @@ def streaming_watermarked_month_totals(spark: SparkSession, data_dir: str, days:
     return out.select(year.alias("regYear"), month.alias("regMonth"), "total_volume", "n_series", "n_late")
 
 
+def late_lines(spark: SparkSession, base: str) -> DataFrame | None:
+    """The late side table of a watermarked-totals run under ``base``."""
+    return try_read_parquet(spark, f"{base}/late")
+
+
+def streaming_watermarked_month_totals(spark: SparkSession, data_dir: str, days: int = 60,
+                                       spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Monthly national totals that close ``days`` days after the month: later lines only counted.
+
+    Lateness is decided per line from its own month and arrival time, so the
+    result does not depend on how the stream is cut into micro-batches. Late
+    lines go to a side table keyed by line_no; on-time lines are upserted and
+    the totals of touched months recomputed.
+    """
+    base = job_dir(spark, "streaming_watermarked_month_totals", data_dir, days)
+    return run_watermarked_totals(spark, feed_path(data_dir, "monthly_sales"), base, days, spec=spec)
+
+
 def streaming_covariate_enrichment(spark: SparkSession, data_dir: str,
                                    spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Each arriving valid sales line with its search popularity and discussion counts.
@@ -234,10 +252,10 @@ def refresh_lags(spark: SparkSession, tables: HistoryTables, buckets: list[int],
     overwrite_partitions(lagged, lag_path, ("bucket",))
 
 
-def incremental_lag_refresh(spark: SparkSession, data_dir: str, max_lag: int = 12,
-                            spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Keep sales lag features current as lines stream in, rebuilding only touched series buckets."""
-    base = job_dir(spark, "incremental_lag_refresh", data_dir, max_lag)
+def run_lag_refresh(spark: SparkSession, source: str, base: str, max_lag: int = 12,
+                    max_files_per_trigger: int | None = None,
+                    spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Stream ``source`` into the history and lag tables under ``base``; return the lag table."""
     tables = HistoryTables(base, spec=spec)
     lag_path = f"{base}/lags"
 
@@ -246,7 +264,7 @@ def incremental_lag_refresh(spark: SparkSession, data_dir: str, max_lag: int = 1
         buckets = [r[0] for r in v.select("bucket").distinct().collect()]
         refresh_lags(spark, tables, buckets, lag_path, max_lag)
 
-    ingest_stream(spark, feed_path(data_dir, "monthly_sales"), tables, extra=extra)
+    ingest_stream(spark, source, tables, max_files_per_trigger, extra=extra)
     out = try_read_parquet(spark, lag_path)
     cols = [*spec.series_keys, "mt", "label", *[f"shift_label_{k}" for k in range(1, max_lag + 1)]]
     if out is None:
@@ -254,3 +272,10 @@ def incremental_lag_refresh(spark: SparkSession, data_dir: str, max_lag: int = 1
             ["adcode int", "model string", "mt int", "label long"]
             + [f"shift_label_{k} long" for k in range(1, max_lag + 1)]))
     return out.select(*[F.col(c).cast("int") if c == "mt" else F.col(c) for c in cols])
+
+
+def incremental_lag_refresh(spark: SparkSession, data_dir: str, max_lag: int = 12,
+                            spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Keep sales lag features current as lines stream in, rebuilding only touched series buckets."""
+    base = job_dir(spark, "incremental_lag_refresh", data_dir, max_lag)
+    return run_lag_refresh(spark, feed_path(data_dir, "monthly_sales"), base, max_lag, spec=spec)
