@@ -8,14 +8,19 @@ Three presets describe the learners a forecast can use:
 * ``gamma``: gamma deviance with a log link, depth 5, rate 0.05, up to 2000
   rounds, row sampling 0.9, feature sampling 0.7, early stopping on the
   validation RMSE, categories as string-sorted codes;
-* ``deep``: 675 trees of depth 10, rate 0.01, squared loss, no stopping.
-
-Squared-loss presets run on ``GBTRegressor``: every tree level is one
-distributed aggregation of per-node histograms, so training scales with the
-cluster. Gamma loss has no Spark ML implementation, so it is Newton
-boosting written with Spark ML trees: each round fits one weighted
-regression tree (``RandomForestRegressor`` with a single tree, which gives
-row and feature sampling) to the Newton target of the gamma deviance.
+* ``deep``: 675 trees of depth 10, rate 0.01, squared loss boosted from
+  the mean label, no stopping.
+
+The shallow squared-loss preset runs on ``GBTRegressor``: every tree level
+is one distributed aggregation of per-node histograms, so training scales
+with the cluster. Spark's GBT adds its first tree at full weight, which a
+depth-10 tree with single-row leaves turns into a near copy of the training
+months; the deep preset therefore starts from the mean label and adds every
+tree at the learning rate, as single-machine boosting libraries do. That
+loop, and gamma loss, which has no Spark ML implementation, are boosting
+written with Spark ML trees: each round fits one regression tree
+(``RandomForestRegressor`` with a single tree, which gives row and feature
+sampling) to the residuals or to the Newton target of the gamma deviance.
 
 Early stopping follows the patience rule: the best round is the first round
 with the lowest validation loss such that ``patience`` further rounds bring
@@ -28,10 +33,12 @@ fits cost at most a third of the last one.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -53,6 +60,10 @@ class BoostingPreset:
     # Rounds between checkpoints of the boosting state: bounds the lineage a
     # lost executor forces Spark to recompute, at the price of one write.
     checkpoint_every: int = 50
+    # Start from the mean label and add every tree at the learning rate, as
+    # single-machine boosting libraries do; Spark's GBT adds its first tree
+    # at full weight instead.
+    from_mean: bool = False
 
     def with_rounds(self, n: int) -> "BoostingPreset":
         return replace(self, max_rounds=n)
@@ -66,7 +77,7 @@ SQUARED = BoostingPreset("squared", "squared", 2000, 0.05, 5, subsample=0.9, fea
                          min_rows_per_leaf=5, seed=2019, patience=100, max_bins=255)
 GAMMA = BoostingPreset("gamma", "gamma", 2000, 0.05, 5, subsample=0.9, feature_fraction=0.7,
                        seed=2019, patience=100, category_coding="string_sorted", max_bins=255)
-DEEP = BoostingPreset("deep", "squared", 675, 0.01, 10, seed=2019)
+DEEP = BoostingPreset("deep", "squared", 675, 0.01, 10, seed=2019, from_mean=True)
 
 PRESETS = {p.name: p for p in (SQUARED, GAMMA, DEEP)}
 
@@ -109,6 +120,7 @@ class FitResult:
     best_round: int
     rounds_run: int
     valid_losses: list[float]
+    train_losses: list[float] = field(default_factory=list)
 
 
 def fit_squared(train: DataFrame, valid: DataFrame | None, preset: BoostingPreset,
@@ -136,14 +148,19 @@ def fit_squared(train: DataFrame, valid: DataFrame | None, preset: BoostingPrese
         n = min(preset.max_rounds, 4 * n)
 
 
-class GammaBoostModel:
-    """Additive log-scale model: s(x) = init + rate * sum of trees; predicts exp(s)."""
+class TreeSumModel:
+    """Additive model s(x) = init + rate * sum of trees.
+
+    The ``log`` link predicts exp(s) (gamma loss); the ``identity`` link
+    predicts s itself (squared loss boosted from the mean label).
+    """
 
-    def __init__(self, init: float, rate: float, trees: list, features: str = "features"):
-        self.init, self.rate, self.trees, self.features = init, rate, trees, features
+    def __init__(self, init: float, rate: float, trees: list, features: str = "features",
+                 link: str = "log"):
+        self.init, self.rate, self.trees, self.features, self.link = init, rate, trees, features, link
 
-    def truncated(self, n: int) -> "GammaBoostModel":
-        return GammaBoostModel(self.init, self.rate, self.trees[:n], self.features)
+    def truncated(self, n: int) -> "TreeSumModel":
+        return TreeSumModel(self.init, self.rate, self.trees[:n], self.features, self.link)
 
     def transform(self, df: DataFrame, pred: str = "pred", checkpoint_every: int = 25) -> DataFrame:
         out = df.withColumn("_s", F.lit(self.init))
@@ -153,76 +170,134 @@ class GammaBoostModel:
             out = t.transform(out).withColumn("_s", F.col("_s") + F.lit(self.rate) * F.col("_t")).drop("_t")
             if i % checkpoint_every == 0:
                 out = out.checkpoint(eager=True)
-        return out.withColumn(pred, F.exp("_s")).drop("_s")
-
-
-def fit_gamma(train: DataFrame, valid: DataFrame | None, preset: BoostingPreset,
-              features: str = "features", label: str = "label",
-              n_rounds: int | None = None, checkpoint_every: int = 10) -> FitResult:
-    """Newton boosting of the gamma deviance with a log link.
-
-    Rows must have a positive label. Round r fits one tree to
-    z = 1 - 1/w with weight w = y * exp(-s): its weighted leaf means are the
-    Newton steps of the deviance. The training and validation scores are
-    carried as columns and checkpointed every few rounds, so the plan stays
-    small however many rounds run.
+        score = F.exp("_s") if self.link == "log" else F.col("_s")
+        return out.withColumn(pred, score).drop("_s")
+
+    def save(self, path: str) -> None:
+        """Trees as one Spark ML pipeline, constants as a one-row JSON table beside it."""
+        spark = SparkSession.getActiveSession()
+        PipelineModel(self.trees).write().save(f"{path}/trees")
+        spark.createDataFrame([(self.init, self.rate, self.features, self.link)],
+                              "init double, rate double, features string, link string") \
+             .coalesce(1).write.json(f"{path}/constants")
+
+    @staticmethod
+    def load(path: str) -> "TreeSumModel":
+        spark = SparkSession.getActiveSession()
+        c = spark.read.schema("init double, rate double, features string, link string") \
+                 .json(f"{path}/constants").first()
+        trees = PipelineModel.load(f"{path}/trees").stages
+        return TreeSumModel(c["init"], c["rate"], list(trees), c["features"], c["link"])
+
+
+def load_model(path: str):
+    """A stored fit: a tree-sum model if its constants are there, otherwise a Spark GBT model."""
+    spark = SparkSession.getActiveSession()
+    try:
+        spark.read.schema("init double").json(f"{path}/constants").first()
+    except AnalysisException:
+        return GBTRegressionModel.load(path)
+    return TreeSumModel.load(path)
+
+
+def fit_tree_sum(train: DataFrame, valid: DataFrame | None, preset: BoostingPreset,
+                 features: str = "features", label: str = "label", categorical_bins: int = 0,
+                 n_rounds: int | None = None, checkpoint_every: int = 10) -> FitResult:
+    """Boosting written with Spark ML trees, one distributed tree fit per round.
+
+    Squared loss starts from the mean label and adds every tree, the first
+    included, at the learning rate; round r fits one tree to the residuals
+    y - s. Gamma loss (log link, positive labels only) starts from the log of
+    the mean label; round r fits one tree to z = 1 - 1/w with weight
+    w = y * exp(-s), whose weighted leaf means are the Newton steps of the
+    deviance. The training and validation scores are carried as columns and
+    checkpointed every few rounds, so the plan stays small however many
+    rounds run. Losses are recorded after every round: mean squared error
+    for squared loss, RMSE of the predicted counts for gamma loss.
     """
-    spark = train.sparkSession
-    pos = train.where(F.col(label) > 0)
-    mean_y = pos.agg(F.avg(label)).first()[0]
+    gamma = preset.loss == "gamma"
+    fit_src = train.where(F.col(label) > 0) if gamma else train.where(F.col(label).isNotNull())
+    mean_y = fit_src.agg(F.avg(label)).first()[0]
     if mean_y is None:
-        raise ValueError("gamma loss needs rows with a positive label")
-    init = math.log(mean_y)
+        raise ValueError("no rows to fit" if not gamma else "gamma loss needs rows with a positive label")
+    init = math.log(mean_y) if gamma else float(mean_y)
     limit = n_rounds or preset.max_rounds
     patience = None if n_rounds is not None else preset.patience
-    rows = pos.select(features, F.col(label).cast("double").alias("_y"),
-                      F.lit(True).alias("_fit"))
+    rows = fit_src.select(features, F.col(label).cast("double").alias("_y"), F.lit(True).alias("_fit"))
     if valid is not None:
         rows = rows.unionByName(valid.select(features, F.col(label).cast("double").alias("_y"),
                                              F.lit(False).alias("_fit")))
     rows = rows.withColumn("_s", F.lit(init)).checkpoint(eager=True)
     strategy = "all" if preset.feature_fraction is None else str(preset.feature_fraction)
-    trees, losses = [], []
+    pred = F.exp("_s") if gamma else F.col("_s")
+    err2 = F.pow(pred - F.col("_y"), 2)
+    trees, losses, train_losses = [], [], []
     best, best_loss = 0, float("inf")
+    cached = None
     for r in range(1, limit + 1):
-        fit_rows = rows.where("_fit").withColumn("_w", F.col("_y") * F.exp(-F.col("_s"))) \
-                       .withColumn("_z", F.lit(1.0) - F.lit(1.0) / F.col("_w"))
+        if gamma:
+            fit_rows = rows.where("_fit").withColumn("_w", F.col("_y") * F.exp(-F.col("_s"))) \
+                           .withColumn("_z", F.lit(1.0) - F.lit(1.0) / F.col("_w"))
+        else:
+            fit_rows = rows.where("_fit").withColumn("_z", F.col("_y") - F.col("_s"))
         rf = RandomForestRegressor(
-            featuresCol=features, labelCol="_z", weightCol="_w", predictionCol="_t", numTrees=1,
+            featuresCol=features, labelCol="_z", predictionCol="_t", numTrees=1,
             bootstrap=False, subsamplingRate=preset.subsample, featureSubsetStrategy=strategy,
             maxDepth=preset.max_depth, minInstancesPerNode=preset.min_rows_per_leaf,
-            maxBins=preset.max_bins, seed=preset.seed + r)
+            maxBins=max(preset.max_bins, categorical_bins), seed=preset.seed + r)
+        if gamma:
+            rf.setWeightCol("_w")
         tree = rf.fit(fit_rows)
         trees.append(tree)
         rows = tree.transform(rows).withColumn(
             "_s", F.col("_s") + F.lit(preset.learning_rate) * F.col("_t")).drop("_t")
-        rows = rows.checkpoint(eager=True) if r % checkpoint_every == 0 else rows.cache()
-        if valid is not None:
-            err = rows.where(~F.col("_fit")).agg(
-                F.sqrt(F.avg(F.pow(F.exp("_s") - F.col("_y"), 2)))).first()[0]
+        if r % checkpoint_every == 0:
+            rows = rows.checkpoint(eager=True)
+        else:
+            rows = rows.cache()
+        # One pass gives both losses and materialises this round's scores,
+        # after which the previous round's cached copy can go.
+        agg = {row["_fit"]: row["e"] for row in rows.groupBy("_fit").agg(F.avg(err2).alias("e")).collect()}
+        if cached is not None:
+            cached.unpersist()
+        cached = rows if r % checkpoint_every else None
+        tr = agg.get(True)
+        train_losses.append(float(math.sqrt(tr) if gamma else tr))
+        if valid is not None and agg.get(False) is not None:
+            err = math.sqrt(agg[False]) if gamma else agg[False]
             losses.append(float(err))
             if err < best_loss:
                 best, best_loss = r, err
             if patience is not None and r - best >= patience:
                 break
+    if cached is not None:
+        cached.unpersist()
     run = len(trees)
-    if not losses:
+    if not losses or patience is None:
         best = run
-    model = GammaBoostModel(init, preset.learning_rate, trees, features)
-    return FitResult(model, run, best, run, losses)
+    model = TreeSumModel(init, preset.learning_rate, trees, features, "log" if gamma else "identity")
+    return FitResult(model, run, best, run, losses, train_losses)
+
+
+def fit_gamma(train: DataFrame, valid: DataFrame | None, preset: BoostingPreset,
+              features: str = "features", label: str = "label",
+              n_rounds: int | None = None, checkpoint_every: int = 10) -> FitResult:
+    """Newton boosting of the gamma deviance with a log link (see ``fit_tree_sum``)."""
+    return fit_tree_sum(train, valid, preset, features, label, n_rounds=n_rounds,
+                        checkpoint_every=checkpoint_every)
 
 
 def fit(train: DataFrame, valid: DataFrame | None, preset: BoostingPreset,
         categorical_bins: int = 0, n_rounds: int | None = None) -> FitResult:
-    if preset.loss == "gamma":
-        return fit_gamma(train, valid, preset, n_rounds=n_rounds)
+    if preset.loss == "gamma" or preset.from_mean:
+        return fit_tree_sum(train, valid, preset, categorical_bins=categorical_bins, n_rounds=n_rounds)
     return fit_squared(train, valid, preset, categorical_bins=categorical_bins, n_rounds=n_rounds)
 
 
 def predict(result_or_model, df: DataFrame, rounds: int | None = None, pred: str = "pred") -> DataFrame:
     """Raw predictions of a fitted learner (optionally of its first ``rounds`` trees)."""
     model = getattr(result_or_model, "model", result_or_model)
-    if isinstance(model, GammaBoostModel):
+    if isinstance(model, TreeSumModel):
         m = model if rounds is None else model.truncated(rounds)
         return m.transform(df, pred)
     if rounds is not None and rounds < model.getNumTrees:

@@ -8,7 +8,7 @@ months after m. Covariates are never extended past the history.
 
 Work is organised as steps of one *forecast run* (data folder, preset and
 origin). Each finished step is stored in the shared checkpoint folder and
-logged, with its fitted model when Spark ML can save it, so that
+logged, with its fitted model, so that
 
 * a stopped run resumes from its last finished month with the same output;
 * every query over the same run (validation scores, one-month forecast,
@@ -204,12 +204,13 @@ class ForecastRun:
                            -(-n // rows_per_partition)))
         return sel.repartition(parts).cache()
 
-    def _save_model(self, result: boosting.FitResult, step: str) -> str | None:
+    def _save_model(self, result: boosting.FitResult, step: str) -> str:
+        path = new_run_dir(f"{self.log.base}/{step}_model")
         if isinstance(result.model, GBTRegressionModel):
-            path = new_run_dir(f"{self.log.base}/{step}_model")
             result.model.write().save(path)
-            return path
-        return None
+        else:
+            result.model.save(path)
+        return path
 
     def valid_step(self, m: int) -> dict:
         """Fit on train months, predict the validation month; stored as step ``valid_m``."""
@@ -234,6 +235,7 @@ class ForecastRun:
         model_path = self._save_model(result, step)
         note = {"best_round": result.best_round, "rounds_run": result.rounds_run,
                 "rounds": result.rounds, "valid_losses": result.valid_losses,
+                "train_losses": result.train_losses,
                 "model": model_path, "bins": bins}
         self.log.record(step, path, json.dumps(note))
         for df in (train, valid, fp):

@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,16 +86,20 @@ def validation_loss_curve(spark: SparkSession, data_dir: str, target: int = 25,
     """Train and validation RMSE after each round of the deep-tree fit, as data."""
     run = ForecastRun(spark, data_dir, boosting.DEEP, spec)
     r = run.valid_result(target)
-    model = GBTRegressionModel.load(r["model"])
-    lo, hi = role_bounds(target, spec)["train"]
-    fp, _ = run.features(run.step_panel(None), F.col("mt").between(lo, hi))
-    train = run._fit_input(run._rows(fp, target, "train"))
-    valid = run._fit_input(run._rows(fp, target, "valid"))
-    tr = model.evaluateEachIteration(train, "squared")
-    va = model.evaluateEachIteration(valid, "squared")
+    if r.get("train_losses"):
+        # The boosting loop recorded both curves (mean squared errors) as it ran.
+        tr, va = r["train_losses"], r["valid_losses"]
+    else:
+        model = boosting.load_model(r["model"])
+        lo, hi = role_bounds(target, spec)["train"]
+        fp, _ = run.features(run.step_panel(None), F.col("mt").between(lo, hi))
+        train = run._fit_input(run._rows(fp, target, "train"))
+        valid = run._fit_input(run._rows(fp, target, "valid"))
+        tr = model.evaluateEachIteration(train, "squared")
+        va = model.evaluateEachIteration(valid, "squared")
+        train.unpersist()
+        valid.unpersist()
     rows = [(i + 1, float(a) ** 0.5, float(b) ** 0.5) for i, (a, b) in enumerate(zip(tr, va))]
-    train.unpersist()
-    valid.unpersist()
     return spark.createDataFrame(rows, "round int, train_rmse double, valid_rmse double")
 
 
@@ -106,7 +109,7 @@ def batch_prediction(spark: SparkSession, data_dir: str, target: int = 25,
     run = ForecastRun(spark, data_dir, boosting.DEEP, spec, targets=(target,))
     run.refit_step(target, None)
     note = json.loads(run.log.finished()[run.refit_name(target)][1])
-    model = GBTRegressionModel.load(note["model"])
+    model = boosting.load_model(note["model"])
     lo, hi = role_bounds(target, spec)["refit"]
     fp, _ = run.features(run.step_panel(None), F.col("mt").between(lo, hi))
     pred = boosting.predict(model, fp)

@@ -87,3 +87,44 @@ def test_recursion_forecasts_every_request(spark, signal_dir):
     req = spark.read.parquet(f"{root}/forecast_requests.parquet")
     assert out.select("id").distinct().count() == req.count()
     assert out.where("value IS NULL OR value < 0").count() == 0
+
+
+def _step_data(spark):
+    """Made-up rows: eight feature values, each with its own label, 20 rows apiece."""
+    data = spark.range(160).select((F.col("id") % 8).cast("double").alias("a"))
+    data = data.withColumn("label", F.col("a") * F.col("a") + 3)
+    return data.withColumn("features", array_to_vector(F.array("a"))).select("features", "label")
+
+
+def test_mean_start_boosting_shrinks_every_tree(spark):
+    data = _step_data(spark)
+    preset = boosting.BoostingPreset("probe", "squared", 20, 0.1, 5, seed=2019, from_mean=True)
+    res = boosting.fit(data, data, preset)
+    mean = data.agg(F.avg("label")).first()[0]
+    var = data.agg(F.avg(F.pow(F.col("label") - F.lit(mean), 2))).first()[0]
+    assert res.model.init == pytest.approx(mean)
+    # Pure leaves fit the residuals exactly, so each round keeps 90% of them.
+    for r, loss in enumerate(res.train_losses, start=1):
+        assert loss == pytest.approx(var * 0.9 ** (2 * r), rel=1e-6)
+    assert res.valid_losses == pytest.approx(res.train_losses)
+    one = boosting.predict(res.model.truncated(1), data).select(
+        (F.col("pred") - F.lit(mean) - F.lit(0.1) * (F.col("label") - F.lit(mean))).alias("d"))
+    assert one.agg(F.max(F.abs("d"))).first()[0] < 1e-9
+
+
+def test_stored_fits_predict_the_same(spark, tmp_path):
+    data = _step_data(spark)
+    deep = boosting.BoostingPreset("probe", "squared", 4, 0.1, 3, seed=2019, from_mean=True)
+    shallow = boosting.BoostingPreset("probe", "squared", 4, 0.1, 3, seed=2019)
+    for i, preset in enumerate((deep, shallow)):
+        res = boosting.fit(data, None, preset)
+        path = str(tmp_path / f"fit_{i}")
+        if isinstance(res.model, boosting.TreeSumModel):
+            res.model.save(path)
+        else:
+            res.model.write().save(path)
+        again = boosting.load_model(path)
+        assert type(again) is type(res.model)
+        a = boosting.predict(res, data).select("pred").collect()
+        b = boosting.predict(again, data).select("pred").collect()
+        assert [r[0] for r in a] == pytest.approx([r[0] for r in b])
