@@ -8,9 +8,10 @@ their words, and looking one up is far cheaper than encoding it.
 from __future__ import annotations
 
 import functools
+import re
+import struct
 import zlib
 
-import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 ID_BYTES = 4
@@ -30,33 +31,35 @@ class _Cache(dict):
         return value
 
 
+#: Letters that lower-casing may turn into something the tokenizer would not; none is precomposed Latin.
+_SPECIAL = re.compile("[^\x00-\u012f\u0131-\u024f]")
+
+
 class WordEncoder:
     """``encode(text)`` gives the ids as little-endian unsigned 32-bit integers in one byte string."""
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 700_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._ids = _Cache(self._word, max_words)
-        self._stems = _Cache(self._stem, max_words)
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._bytes = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(0x80, 0x250)}
 
     def encode(self, text: str) -> bytes:
+        if "<|" not in text and (text.isascii() or not _SPECIAL.search(text)):
+            text = text.lower()  # the model ignores case, so this only leaves fewer distinct words
         return b"".join(map(self._ids.__getitem__, text.replace("\n", " ").split(" ")))
 
     def _word(self, word: str) -> bytes:
-        stem, end = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-        lower = stem.lower()
-        # Precomposed Latin letters need no normalisation, so the stem is one unit to the model.
-        if stem.isalpha() and lower.isalpha() and max(stem) < "ɐ":
-            return self._stems[lower] + (self._stems[end] if end else b"")
-        return self._packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
-
-    def _stem(self, stem: str) -> bytes:
-        return self._packed([t.id for t in self._tokenizer.model.tokenize(stem.translate(self._bytes))])
-
-    @staticmethod
-    def _packed(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+        stem = word[:-1]
+        if word[-1:] in (".", ",") and stem.isalpha() and stem.islower() and max(stem) < "\u0250":
+            return self._ids[stem] + self._ids[word[-1]]  # a mark after a letter is a unit of its own
+        if word.isalpha() and word.islower() and max(word) < "\u0250":
+            # Lower-case Latin letters need no normalisation and are one unit to the model.
+            plain = word if word.isascii() else word.translate(self._bytes)
+            ids = [t.id for t in self._tokenizer.model.tokenize(plain)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @functools.cache
