@@ -62,17 +62,16 @@ def clip_round(x: str | Column) -> Column:
     return F.bround(clipped, 0).cast("long")
 
 
-def month_end_start(year: str | Column = "regYear", month: str | Column = "regMonth") -> Column:
-    """First instant of the month after (year, month), as a timestamp."""
+def month_end_micros(year: str | Column = "regYear", month: str | Column = "regMonth") -> Column:
+    """First instant (UTC) of the month after (year, month), in microseconds since 1970."""
     year = F.col(year) if isinstance(year, str) else year
     month = F.col(month) if isinstance(month, str) else month
     first = F.when(month.between(1, 12), F.make_date(year, month, F.lit(1)))
-    return F.add_months(first, 1).cast("timestamp")
+    return F.unix_date(F.add_months(first, 1)).cast("long") * F.lit(86_400_000_000)
 
 
 def delay_days(loaded_at: str | Column, year: str | Column = "regYear",
                month: str | Column = "regMonth") -> Column:
-    """Fractional days from the end of a line's month to its arrival."""
+    """Fractional days from the end of a line's month (UTC) to its arrival, in any session time zone."""
     loaded_at = F.col(loaded_at) if isinstance(loaded_at, str) else loaded_at
-    micros = F.unix_micros(loaded_at) - F.unix_micros(month_end_start(year, month))
-    return micros.cast("double") / F.lit(86_400_000_000.0)
+    return (F.unix_micros(loaded_at) - month_end_micros(year, month)).cast("double") / F.lit(86_400_000_000.0)

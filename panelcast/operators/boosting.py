@@ -33,6 +33,7 @@ fits cost at most a third of the last one.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
@@ -59,7 +60,7 @@ class BoostingPreset:
     max_bins: int = 32
     # Rounds between checkpoints of the boosting state: bounds the lineage a
     # lost executor forces Spark to recompute, at the price of one write.
-    checkpoint_every: int = 50
+    checkpoint_every: int = 10
     # Start from the mean label and add every tree at the learning rate, as
     # single-machine boosting libraries do; Spark's GBT adds its first tree
     # at full weight instead.
@@ -106,7 +107,8 @@ def _gbt(preset: BoostingPreset, n_rounds: int, features: str, label: str,
     strategy = "all" if preset.feature_fraction is None else str(preset.feature_fraction)
     return GBTRegressor(
         featuresCol=features, labelCol=label, predictionCol="pred", lossType="squared",
-        maxIter=n_rounds, stepSize=preset.learning_rate, maxDepth=preset.max_depth,
+        # Spark fits each tree to twice the residual, so half the step gives the stated rate.
+        maxIter=n_rounds, stepSize=preset.learning_rate / 2, maxDepth=preset.max_depth,
         subsamplingRate=preset.subsample, featureSubsetStrategy=strategy,
         minInstancesPerNode=preset.min_rows_per_leaf, seed=preset.seed,
         maxBins=max(preset.max_bins, categorical_bins), cacheNodeIds=False,
@@ -148,6 +150,18 @@ def fit_squared(train: DataFrame, valid: DataFrame | None, preset: BoostingPrese
         n = min(preset.max_rounds, 4 * n)
 
 
+def weighted_trees(trees: list, weights: list[float], features: str) -> GBTRegressionModel:
+    """One model that adds up ``trees`` by ``weights``, scoring a row in a single pass."""
+    context = SparkSession.getActiveSession().sparkContext
+    ml = context._jvm.org.apache.spark.ml.regression
+    held = context._gateway.new_array(ml.DecisionTreeRegressionModel, len(trees))
+    shares = context._gateway.new_array(context._jvm.double, len(trees))
+    for i, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
+        held[i], shares[i] = tree._java_obj, float(weight)
+    return GBTRegressionModel(ml.GBTRegressionModel(f"trees_{uuid.uuid4().hex[:12]}", held, shares)) \
+        .setFeaturesCol(features)
+
+
 class TreeSumModel:
     """Additive model s(x) = init + rate * sum of trees.
 
@@ -162,16 +176,11 @@ class TreeSumModel:
     def truncated(self, n: int) -> "TreeSumModel":
         return TreeSumModel(self.init, self.rate, self.trees[:n], self.features, self.link)
 
-    def transform(self, df: DataFrame, pred: str = "pred", checkpoint_every: int = 25) -> DataFrame:
-        out = df.withColumn("_s", F.lit(self.init))
-        for i, tree in enumerate(self.trees, start=1):
-            t = tree.copy()
-            t.setPredictionCol("_t")
-            out = t.transform(out).withColumn("_s", F.col("_s") + F.lit(self.rate) * F.col("_t")).drop("_t")
-            if i % checkpoint_every == 0:
-                out = out.checkpoint(eager=True)
-        score = F.exp("_s") if self.link == "log" else F.col("_s")
-        return out.withColumn(pred, score).drop("_s")
+    def transform(self, df: DataFrame, pred: str = "pred") -> DataFrame:
+        trees = [t.trees[0] for t in self.trees]
+        total = weighted_trees(trees, [self.rate] * len(trees), self.features).setPredictionCol("_t")
+        score = F.lit(self.init) + F.col("_t")
+        return total.transform(df).withColumn(pred, F.exp(score) if self.link == "log" else score).drop("_t")
 
     def save(self, path: str) -> None:
         """Trees as one Spark ML pipeline, constants as a one-row JSON table beside it."""
@@ -202,7 +211,7 @@ def load_model(path: str):
 
 def fit_tree_sum(train: DataFrame, valid: DataFrame | None, preset: BoostingPreset,
                  features: str = "features", label: str = "label", categorical_bins: int = 0,
-                 n_rounds: int | None = None, checkpoint_every: int = 10) -> FitResult:
+                 n_rounds: int | None = None) -> FitResult:
     """Boosting written with Spark ML trees, one distributed tree fit per round.
 
     Squared loss starts from the mean label and adds every tree, the first
@@ -251,7 +260,7 @@ def fit_tree_sum(train: DataFrame, valid: DataFrame | None, preset: BoostingPres
         trees.append(tree)
         rows = tree.transform(rows).withColumn(
             "_s", F.col("_s") + F.lit(preset.learning_rate) * F.col("_t")).drop("_t")
-        if r % checkpoint_every == 0:
+        if r % preset.checkpoint_every == 0:
             rows = rows.checkpoint(eager=True)
         else:
             rows = rows.cache()
@@ -260,7 +269,7 @@ def fit_tree_sum(train: DataFrame, valid: DataFrame | None, preset: BoostingPres
         agg = {row["_fit"]: row["e"] for row in rows.groupBy("_fit").agg(F.avg(err2).alias("e")).collect()}
         if cached is not None:
             cached.unpersist()
-        cached = rows if r % checkpoint_every else None
+        cached = rows if r % preset.checkpoint_every else None
         tr = agg.get(True)
         train_losses.append(float(math.sqrt(tr) if gamma else tr))
         if valid is not None and agg.get(False) is not None:
@@ -281,10 +290,9 @@ def fit_tree_sum(train: DataFrame, valid: DataFrame | None, preset: BoostingPres
 
 def fit_gamma(train: DataFrame, valid: DataFrame | None, preset: BoostingPreset,
               features: str = "features", label: str = "label",
-              n_rounds: int | None = None, checkpoint_every: int = 10) -> FitResult:
+              n_rounds: int | None = None) -> FitResult:
     """Newton boosting of the gamma deviance with a log link (see ``fit_tree_sum``)."""
-    return fit_tree_sum(train, valid, preset, features, label, n_rounds=n_rounds,
-                        checkpoint_every=checkpoint_every)
+    return fit_tree_sum(train, valid, preset, features, label, n_rounds=n_rounds)
 
 
 def fit(train: DataFrame, valid: DataFrame | None, preset: BoostingPreset,
@@ -301,7 +309,7 @@ def predict(result_or_model, df: DataFrame, rounds: int | None = None, pred: str
         m = model if rounds is None else model.truncated(rounds)
         return m.transform(df, pred)
     if rounds is not None and rounds < model.getNumTrees:
-        raise ValueError("truncating a GBT model is not supported; refit with the round count")
+        model = weighted_trees(model.trees[:rounds], model.treeWeights[:rounds], model.getFeaturesCol())
     m = model.copy()
     m.setPredictionCol(pred)
     return m.transform(df)

@@ -12,6 +12,8 @@ few re-delivered lines, so no group is hot.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,10 +52,10 @@ def sales_history(sales: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
 def history_as_of(sales: DataFrame, as_of, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The history as it was known at load time ``as_of``: later arrivals are not applied.
 
-    ``as_of`` is a timestamp literal or column. The filter reaches the Parquet
+    ``as_of`` is a column, or an ISO date or time in UTC. The filter reaches the Parquet
     scan as a pushed predicate on ``loaded_at``.
     """
-    as_of_col = as_of if not isinstance(as_of, str) else F.to_timestamp(F.lit(as_of))
+    as_of_col = F.lit(datetime.fromisoformat(as_of).replace(tzinfo=UTC)) if isinstance(as_of, str) else as_of
     known = sales.where(F.col("loaded_at") <= as_of_col).where(valid_sales_line(spec))
     return latest_lines(known, spec)
 

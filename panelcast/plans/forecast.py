@@ -26,7 +26,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_SPEC, PanelSpec
@@ -34,11 +34,13 @@ from panelcast.functions.columns import clip_round
 from panelcast.operators import boosting
 from panelcast.operators.encoding import apply_codes, natural_order_codes, string_sorted_codes
 from panelcast.operators.features import with_feature_vector
+from panelcast.operators.joins import lookup_join
 from panelcast.operators.lags import add_lags
 from panelcast.operators.split import role_bounds
 from panelcast.operators.upsert import overwrite_partitions
 from panelcast.plans.common import Inputs
 from panelcast.sources.store import StepLog, job_dir, new_run_dir
+from panelcast.sources.tables import feeds_signature
 
 log = logging.getLogger(__name__)
 
@@ -91,15 +93,13 @@ class ForecastRun:
     parallel_fits: int = 4
     _base: DataFrame | None = field(default=None, init=False, repr=False)
     _futures: dict = field(default_factory=dict, init=False, repr=False)
-    _arity: dict | None = field(default=None, init=False, repr=False)
 
     def __post_init__(self):
         self.inputs = Inputs(self.spark, self.data_dir, self.spec)
         # Validation fits never see feedback, so they are shared by every run
         # over the same data, preset and origin; refits are named by the month
         # their feedback chain starts from.
-        key = (self.data_dir, self.preset, self.hide_from, self.spec.lags,
-               self.spec.split_start, self.spec.valid_offset)
+        key = (self.data_dir, feeds_signature(self.spark, self.data_dir), self.preset, self.hide_from, self.spec)
         self.log = StepLog(self.spark, job_dir(self.spark, "forecast_run", *key))
 
     # ---- panel and features -------------------------------------------------
@@ -131,14 +131,6 @@ class ForecastRun:
         codes = natural_order_codes(p, "is_train_value", CATEGORIES)
         return apply_codes(p, codes, CATEGORIES, suffix="_code")
 
-    def arity(self) -> dict[str, int]:
-        """Codes per category, including the shared code for unseen values."""
-        if self._arity is None:
-            b = self.base_panel()
-            row = b.agg(*[F.max(f"{c}_code").alias(c) for c in CATEGORIES]).first()
-            self._arity = {c: int(row[c] if row[c] is not None else -1) + 1 for c in CATEGORIES}
-        return self._arity
-
     def step_panel(self, forecasts: DataFrame | None) -> DataFrame:
         """Base panel with earlier forecasts fed back and label lags rebuilt."""
         p = self.base_panel()
@@ -147,44 +139,27 @@ class ForecastRun:
         label_lags = tuple((c, n) for c, n in self.spec.lags if c == self.spec.label_col)
         return add_lags(p, label_lags, self.spec)
 
-    def _feature_cols(self, nominal: set[str], encoded: set[str]) -> list[str]:
-        cols = [self.spec.year_col, *self.spec.lag_names()]
-        for c in CATEGORIES:
-            cols.append(f"{c}_te" if c in encoded else f"{c}_code")
-        return cols
-
-    def features(self, panel: DataFrame, fit_filter) -> tuple[DataFrame, int]:
-        """Vectorised panel for one fit; returns it and the bins needed by nominal slots.
+    def features(self, panel: DataFrame, fit_filter) -> DataFrame:
+        """Vectorised panel for one fit.
 
-        Under the unordered coding, categories with few enough codes are
-        nominal slots; larger ones are replaced by their smoothed mean label
-        over the fit rows (target encoding, as boosting libraries do for
-        high-cardinality categories), which keeps histogram sizes fixed.
+        Under the unordered coding every category becomes the mean label of its
+        value over the fit rows of earlier months, whatever its number of
+        values: no row sees its own label, and histograms stay small.
         """
-        arity = self.arity()
-        nominal, encoded = set(), set()
-        out = panel
-        if self.preset.category_coding == "unordered":
-            for c in CATEGORIES:
-                (nominal if arity[c] <= self.preset.max_bins else encoded).add(c)
-            fit_rows = panel.where(fit_filter & F.col(self.spec.label_col).isNotNull())
-            prior = fit_rows.agg(F.avg(F.col(self.spec.label_col).cast("double"))).first()[0] or 0.0
-            for c in sorted(encoded):
-                stats = fit_rows.groupBy(f"{c}_code").agg(
-                    F.sum(F.col(self.spec.label_col).cast("double")).alias("_sum"),
-                    F.count(F.lit(1)).alias("_n"))
-                te = stats.select(f"{c}_code", ((F.col("_sum") + F.lit(prior)) / (F.col("_n") + 1))
-                                  .alias(f"{c}_te"))
-                out = out.join(te, f"{c}_code", "left").withColumn(
-                    f"{c}_te", F.coalesce(F.col(f"{c}_te"), F.lit(prior)))
-        for c in nominal:
-            # A value the dictionary lacks takes the shared unseen code, never -1.
-            out = out.withColumn(f"{c}_code", F.coalesce(F.col(f"{c}_code"), F.lit(arity[c] - 1)))
-        cols = self._feature_cols(nominal, encoded)
-        nom = {f"{c}_code": arity[c] for c in nominal}
-        out = with_feature_vector(out, cols, nom, self.spec.missing_fill)
-        bins = max(nom.values()) if nom else 0
-        return out, bins
+        out, cols = panel, [self.spec.year_col, *self.spec.lag_names()]
+        if self.preset.category_coding != "unordered":
+            return with_feature_vector(out, [*cols, *(f"{c}_code" for c in CATEGORIES)], {}, self.spec.missing_fill)
+        label = F.when(fit_filter, F.col(self.spec.label_col).cast("double"))
+        prior = panel.agg(F.avg(label)).first()[0] or 0.0
+        for c in CATEGORIES:
+            code = f"{c}_code"
+            earlier = Window.partitionBy(code).orderBy("mt").rangeBetween(Window.unboundedPreceding, -1)
+            cells = panel.groupBy(code, "mt").agg(F.sum(label).alias("_sum"), F.count(label).alias("_n"))
+            known = F.coalesce(F.sum("_sum").over(earlier), F.lit(0.0))
+            mean = (known + F.lit(prior)) / (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1)
+            out = lookup_join(out, cells.select(code, "mt", mean.alias(f"{c}_mean")), [code, "mt"])
+            out = out.withColumn(f"{c}_mean", F.coalesce(f"{c}_mean", F.lit(prior)))
+        return with_feature_vector(out, [*cols, *(f"{c}_mean" for c in CATEGORIES)], {}, self.spec.missing_fill)
 
     # ---- fits ---------------------------------------------------------------
     def _rows(self, fp: DataFrame, m: int, role: str) -> DataFrame:
@@ -200,9 +175,7 @@ class ForecastRun:
         """Fit rows, cached, in as many partitions as their count needs."""
         sel = rows.select("features", F.col(self.spec.label_col).cast("double").alias("label"))
         n = sel.count()
-        parts = max(1, min(4 * self.spark.sparkContext.defaultParallelism,
-                           -(-n // rows_per_partition)))
-        return sel.repartition(parts).cache()
+        return sel.repartition(max(1, -(-n // rows_per_partition))).cache()
 
     def _save_model(self, result: boosting.FitResult, step: str) -> str:
         path = new_run_dir(f"{self.log.base}/{step}_model")
@@ -220,14 +193,14 @@ class ForecastRun:
             return {"path": done[step][0], **json.loads(done[step][1])}
         lo, hi = role_bounds(m, self.spec)["train"]
         panel = self.step_panel(None)
-        fp, bins = self.features(panel, F.col("mt").between(lo, hi))
+        fp = self.features(panel, F.col("mt").between(lo, hi))
         fp = fp.cache()
         train = self._fit_input(self._rows(fp, m, "train"))
         valid_rows = self._rows(fp, m, "valid")
         valid = self._fit_input(valid_rows)
-        result = boosting.fit(train, valid, self.preset, categorical_bins=bins)
+        result = boosting.fit(train, valid, self.preset)
         pred = boosting.predict(result, valid_rows.select(
-            "id", *self.spec.series_keys, "mt", self.spec.label_col, "features"))
+            "id", *self.spec.series_keys, "mt", self.spec.label_col, "features"), rounds=result.best_round)
         out = pred.select(*self.spec.series_keys, "mt", F.col(self.spec.label_col).alias("label"),
                           "pred", clip_round("pred").alias("pred_count"))
         path = new_run_dir(f"{self.log.base}/{step}")
@@ -236,7 +209,7 @@ class ForecastRun:
         note = {"best_round": result.best_round, "rounds_run": result.rounds_run,
                 "rounds": result.rounds, "valid_losses": result.valid_losses,
                 "train_losses": result.train_losses,
-                "model": model_path, "bins": bins}
+                "model": model_path}
         self.log.record(step, path, json.dumps(note))
         for df in (train, valid, fp):
             df.unpersist()
@@ -275,10 +248,10 @@ class ForecastRun:
         rounds = self.refit_rounds(m)
         lo, hi = role_bounds(m, self.spec)["refit"]
         panel = self.step_panel(forecasts)
-        fp, bins = self.features(panel, F.col("mt").between(lo, hi))
+        fp = self.features(panel, F.col("mt").between(lo, hi))
         fp = fp.cache()
         refit = self._fit_input(self._rows(fp, m, "refit"))
-        result = boosting.fit(refit, None, self.preset, categorical_bins=bins, n_rounds=rounds)
+        result = boosting.fit(refit, None, self.preset, n_rounds=rounds)
         test = fp.where((F.col("mt") == m) & F.col("is_future"))
         pred = boosting.predict(result, test)
         out = pred.select("id", *self.spec.series_keys, "mt", "truth", "pred",
@@ -295,7 +268,6 @@ class ForecastRun:
         """Run (or resume) the recursion through month ``through``; returns all forecast rows."""
         targets = [m for m in self.targets if through is None or m <= through]
         self.base_panel()
-        self.arity()
         if self.parallel_fits > 1:
             self.start_valid_fits(targets)
         forecasts = None
@@ -315,7 +287,6 @@ class ForecastRun:
     def validation_scores(self) -> DataFrame:
         """One grouped score per target month on its validation month, with raw means."""
         self.base_panel()
-        self.arity()
         if self.parallel_fits > 1:
             self.start_valid_fits(list(self.targets))
         parts = []

@@ -69,7 +69,6 @@ def early_stopping_round(spark: SparkSession, data_dir: str, spec: PanelSpec = D
     """Per target month: the best round under patience 100, rounds grown and the refit budget."""
     run = ForecastRun(spark, data_dir, boosting.SQUARED, spec)
     run.base_panel()
-    run.arity()
     run.start_valid_fits(list(spec.targets))
     rows = []
     for m in spec.targets:
@@ -92,7 +91,7 @@ def validation_loss_curve(spark: SparkSession, data_dir: str, target: int = 25,
     else:
         model = boosting.load_model(r["model"])
         lo, hi = role_bounds(target, spec)["train"]
-        fp, _ = run.features(run.step_panel(None), F.col("mt").between(lo, hi))
+        fp = run.features(run.step_panel(None), F.col("mt").between(lo, hi))
         train = run._fit_input(run._rows(fp, target, "train"))
         valid = run._fit_input(run._rows(fp, target, "valid"))
         tr = model.evaluateEachIteration(train, "squared")
@@ -111,7 +110,7 @@ def batch_prediction(spark: SparkSession, data_dir: str, target: int = 25,
     note = json.loads(run.log.finished()[run.refit_name(target)][1])
     model = boosting.load_model(note["model"])
     lo, hi = role_bounds(target, spec)["refit"]
-    fp, _ = run.features(run.step_panel(None), F.col("mt").between(lo, hi))
+    fp = run.features(run.step_panel(None), F.col("mt").between(lo, hi))
     pred = boosting.predict(model, fp)
     return pred.select("id", *spec.series_keys, "mt", "pred", clip_round("pred").alias("pred_count"))
 

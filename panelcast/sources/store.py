@@ -54,6 +54,18 @@ def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
     return f"{checkpoint_root(spark)}/panelcast/{job}/{key}"
 
 
+def files_signature(spark: SparkSession, *paths: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and modification time of every file under ``paths``; changed inputs give another signature."""
+    found = []
+    for path in paths:
+        root = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().getName(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def new_run_dir(base: str) -> str:
     """A fresh folder name under ``base`` that no earlier run has used."""
     return f"{base}/run-{uuid.uuid4().hex[:12]}"

@@ -7,11 +7,13 @@ schema, so Catalyst prunes columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.sources.schemas import FEEDS
+from panelcast.sources.store import files_signature
 
 
 def feed_path(data_dir: str, name: str) -> str:
@@ -39,3 +41,9 @@ def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
         replies=read_feed(spark, data_dir, "user_replies"),
         requests=read_feed(spark, data_dir, "forecast_requests"),
     )
+
+
+def feeds_signature(spark: SparkSession, data_dir: str) -> str:
+    """Digest of the feed files' names, sizes and times, to tell restart state of changed feeds apart."""
+    told = files_signature(spark, *(feed_path(data_dir, name) for name in sorted(FEEDS)))
+    return hashlib.sha256(repr(told).encode()).hexdigest()

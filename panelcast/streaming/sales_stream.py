@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_SPEC, PanelSpec
-from panelcast.functions.columns import month_end_start, valid_sales_line
+from panelcast.functions.columns import month_end_micros, valid_sales_line
 from panelcast.operators.lags import add_lags
 from panelcast.operators.panel import attach_covariates
 from panelcast.operators.upsert import (overwrite_partitions, merge_lines, read_history_table,
@@ -146,7 +146,7 @@ def streaming_model_month_totals(spark: SparkSession, data_dir: str,
 
 def late_flag(spec: PanelSpec = DEFAULT_SPEC, days: int = 60):
     """True when a line arrived more than ``days`` days after its month ended."""
-    close = month_end_start(spec.year_col, spec.month_col) + F.expr(f"INTERVAL {days} DAYS")
+    close = F.timestamp_micros(month_end_micros(spec.year_col, spec.month_col) + F.lit(days * 86_400_000_000))
     return F.col("loaded_at") > close
 
 
