@@ -8,8 +8,9 @@ sorted nor returned by it.
 
 Documents that share a hash are streamed in blocks of at most
 ``2 ** BLOCK_BITS`` consecutive document ids. A line that stands in a third of
-all documents therefore spreads over many partitions, and only one summary row
-per block is combined across them.
+all documents therefore spreads over many partitions, both when its documents
+are counted and when its repeats are marked; only one summary row per block is
+combined across them.
 
 Defined results for odd input: a null text is one empty line; rows without a
 document id keep all their lines and count nowhere; rows repeated in full lose
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.text import digest, let, lines, lower_ascii, trimmed, whole
 from panelcast.llm.workspace import stored
 
-BLOCK_BITS = 16
+BLOCK_BITS = 12
 _DOC = ["doc_id", "text_hash"]
 
 
@@ -99,18 +100,17 @@ def repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> D
                   .select(*digest(key, "line"), *_DOC, "pos"))
     rows = stored(long_lines, "line_hashes")
 
-    line = ["line_a", "line_b"]
-    block = F.shiftright("doc_id", BLOCK_BITS)
-    stream = (rows.withColumn("block", block)
-              .repartitionByRange(*line, "block")
-              .sortWithinPartitions(*line, "block", F.desc("doc_id"), "pos"))
-    before = F.lag("doc_id").over(Window.partitionBy(*line, "block").orderBy(F.desc("doc_id"), "pos"))
+    part = ["line_a", "line_b", "block"]
+    blocked = rows.withColumn("block", F.shiftright("doc_id", BLOCK_BITS))
+    stream = blocked.repartitionByRange(*part).sortWithinPartitions(*part, F.desc("doc_id"), "pos")
+    before = F.lag("doc_id").over(Window.partitionBy(*part).orderBy(F.desc("doc_id"), "pos"))
     firsts = stream.withColumn("before", before).where(~F.col("doc_id").eqNullSafe(F.col("before")))
-    heads = firsts.groupBy(*line, "block").agg(F.max("doc_id").alias("newest"),
-                                               F.count("*").alias("n_docs"))
-    repeated = (heads.groupBy(*line).agg(F.max("newest").alias("holder"), F.sum("n_docs").alias("n_docs"))
+    heads = firsts.groupBy(*part).agg(F.max("doc_id").alias("newest"), F.count("*").alias("n_docs"))
+    whole_line = Window.partitionBy("line_a", "line_b")
+    repeated = (heads.select(*part, F.max("newest").over(whole_line).alias("holder"),
+                             F.sum("n_docs").over(whole_line).alias("n_docs"))
                 .where(F.col("n_docs") >= min_docs).drop("n_docs"))
-    return rows.join(repeated, line).where(F.col("doc_id") < F.col("holder")).select(*_DOC, "pos")
+    return blocked.join(repeated, part).where(F.col("doc_id") < F.col("holder")).select(*_DOC, "pos")
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
