@@ -15,7 +15,8 @@ because documents were copied.
 
 Everything runs as DataFrame expressions. Text is read in place and never
 shuffled; hashes are combined inside each task before they are, so a host that
-holds a third of all documents is no hot key.
+holds a third of all documents is no hot key. The texts that share a line are
+dealt to ``LINE_PARTS`` parts, so neither is a line that stands in most texts.
 
 Defined results for odd input: a null text has no words and fails the base
 rules; a null host is a host of its own; rows repeated in full get the same
@@ -26,7 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.line_dedup import keep_bitmaps, line_rows, remove_lines
@@ -34,6 +35,7 @@ from panelcast.llm.text import digest, let, lines, trimmed, whole, word_count, w
 
 SYMBOLS = "[#*$%&|<>]+"
 WINDOW = 8
+LINE_PARTS = 256
 
 
 @dataclass(frozen=True)
@@ -94,10 +96,12 @@ def boilerplate_lines(docs: DataFrame, limits: QualityLimits = QualityLimits())
              .withColumn("line_words", word_count(F.col("line")))
              .where(F.col("line_words") <= limits.max_line_words)
              .select("doc_id", "text_hash", "pos", "line_words", *digest(F.struct("host", F.lower("line")), "line")))
-    line = ["line_a", "line_b"]
-    frequent = (short.select(*line, "text_hash").distinct().groupBy(*line).count()
-                .where(F.col("count") >= limits.min_texts).drop("count"))
-    return short.join(frequent, line).select("doc_id", "text_hash", "pos", "line_words")
+    part = ["line_a", "line_b", "part"]
+    short = short.withColumn("part", F.pmod("text_hash", F.lit(LINE_PARTS)).cast("int"))
+    counts = short.select(*part, "text_hash").distinct().groupBy(*part).count()
+    texts = F.sum("count").over(Window.partitionBy("line_a", "line_b"))
+    frequent = counts.select(*part, texts.alias("texts")).where(F.col("texts") >= limits.min_texts).drop("texts")
+    return short.join(frequent, part).select("doc_id", "text_hash", "pos", "line_words")
 
 
 def judge_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
