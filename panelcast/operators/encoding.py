@@ -98,10 +98,10 @@ def apply_codes(panel: DataFrame, codes: DataFrame, columns: tuple[str, ...],
 
     Values are matched in text form, a null value matching a null entry of
     the dictionary (as the natural-order codes have); with ``null_text`` a
-    null value is matched as that text. Dictionaries are small and joined
-    per column.
+    null value is matched as that text. Dictionaries are small, computed once
+    and joined per column.
     """
-    out = panel
+    out, codes = panel, codes.cache()
     for c in columns:
         d = codes.where(F.col("column") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}"))

@@ -19,6 +19,7 @@ from panelcast.operators.encoding import (
     apply_codes,
 )
 from panelcast.operators.features import feature_array, feature_names
+from panelcast.operators.group_lags import add_group_lags
 from panelcast.operators.lags import add_lags, calendar_lag as lag_expr
 from panelcast.operators.panel import attach_covariates
 from panelcast.operators.split import add_split_flags, role_bounds
@@ -137,6 +138,13 @@ def feature_matrix(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT
                         feature_array(cols, spec.missing_fill).alias("features"))
 
 
+def group_lag_features(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every panel row with the past year's monthly sales of its car model, region and body type."""
+    groupings = {"model_totals": "model", "region_totals": "adcode", "body_totals": "bodyType"}
+    lags = add_group_lags(Inputs(spark, data_dir, spec).backfilled, groupings, spec=spec)
+    return lags.select("id", "adcode", "model", "mt", *groupings)
+
+
 def temporal_split(spark: SparkSession, data_dir: str, target: int = 25,
                    spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Every panel row with its train, validation, refit and test flags for one target month."""

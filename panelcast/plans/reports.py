@@ -10,6 +10,7 @@ from panelcast.functions.columns import valid_sales_line
 from panelcast.operators import profiles
 from panelcast.operators.history import history_as_of as known_history
 from panelcast.operators.history import series_month_conflicts as month_conflicts
+from panelcast.operators.lags import add_lags
 from panelcast.operators.panel import attach_covariates
 from panelcast.plans.common import Inputs
 
@@ -133,3 +134,28 @@ def seasonality_index(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFA
 def region_share_shift(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Per region, its share of national registrations in the first and second history year."""
     return profiles.region_share_shift(Inputs(spark, data_dir, spec).history, spec.history_years, spec)
+
+
+def horizon_feature_drift(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Null share and mean of each lag in every target month, beside those of the rows a learner is fitted on.
+
+    Label lags that reach into earlier target months are left out: earlier
+    forecasts fill them.
+    """
+    lags = add_lags(Inputs(spark, data_dir, spec).joined, spec=spec)
+    part = F.when(F.col("is_future"), F.col("mt")).when(F.col("mt") >= spec.split_start, 0)
+    # One pass over the lags gives one wide row per target month and one for the fit rows.
+    stats = lags.groupBy(part.alias("part")).agg(*[
+        F.struct((1 - F.count(c) / F.count(F.lit(1))).alias("null_share"), F.avg(c).alias("mean")).alias(c)
+        for c in spec.lag_names()]).where(F.col("part").isNotNull())
+    told = stats.unpivot("part", spec.lag_names(), "feature", "told").cache()
+    fit = (told.where(F.col("part") == 0)
+           .select("feature", F.col("told").alias("fit"), F.explode(F.array(*map(F.lit, spec.targets))).alias("target")))
+    own = told.select("feature", F.col("part").alias("target"), F.col("told").alias("own"))
+    fed_back = [F.struct(F.lit(m).alias("target"), F.lit(f"shift_{spec.label_col}_{k}").alias("feature"))
+                for m in spec.targets for k in range(1, m - spec.history_months)]
+    return (fit.join(own, ["target", "feature"], "left")
+            .where(~F.struct("target", "feature").isin(fed_back))
+            .select("target", "feature", F.col("fit.null_share").alias("fit_null_share"),
+                    F.col("fit.mean").alias("fit_mean"), F.col("own.null_share").alias("target_null_share"),
+                    F.col("own.mean").alias("target_mean")))
