@@ -1,95 +1,83 @@
 """Merging arriving sales lines into a stored history table.
 
-The table is Parquet, partitioned by month index ``mt`` and a series hash
-bucket, and holds one row per series-month: its valid line with the largest
-``line_no``. A merge reads only the partitions the batch touches, takes the
-latest line per series-month over stored and arriving lines, and overwrites
-just those partitions (dynamic partition overwrite). Because the winner is
-decided by ``line_no`` and not by arrival, merges commute and a batch merged
-twice changes nothing; that is what makes replays after a failure safe.
-
-The merged partitions are checkpointed before they are written, so the write
-never reads the files it replaces.
+The table is a log of valid sales lines in Parquet, partitioned by month index
+``mt``. A merge appends its lines and never rewrites or removes a stored file,
+so its cost follows the batch and not the table, and a crash at any moment
+loses nothing. The current line of a series-month is the one with the largest
+``line_no``, decided when the table is read. Merges therefore commute, and a
+batch merged twice changes nothing; that is what makes replays after a failure
+safe.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from panelcast.config import DEFAULT_SPEC, PanelSpec
 from panelcast.functions.columns import month_index
 from panelcast.operators.history import SALES_COLUMNS, latest_lines, split_valid
-from panelcast.sources.store import checkpoint_root, try_read_parquet
+from panelcast.sources.schemas import SALES
+from panelcast.sources.store import try_read_parquet
 
-PARTITIONS = ("mt", "bucket")
+STORED_LINES = StructType([*SALES.fields]).add("mt", IntegerType())
 
 
-def with_partition_columns(lines: DataFrame, n_buckets: int, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    return lines.withColumns({
-        "mt": month_index(spec.year_col, spec.month_col, spec.base_year),
-        "bucket": F.pmod(F.xxhash64(*spec.series_keys), F.lit(n_buckets)).cast("int"),
-    })
+def with_month(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    return lines.withColumn("mt", month_index(spec.year_col, spec.month_col, spec.base_year))
 
 
-def read_history_table(spark: SparkSession, path: str) -> DataFrame | None:
-    df = try_read_parquet(spark, path)
-    return None if df is None else df.select(*SALES_COLUMNS)
+def append_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
+    """Add ``df`` to the table at ``path``, in files of even size for each value of ``partition_by``."""
+    df.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     """Replace, in the table at ``path``, exactly the partitions that ``df`` has rows for.
 
-    ``df`` is checkpointed first, so it may be derived from the very files it
-    replaces.
+    For results that can be derived again: a crash while partitions are being
+    exchanged leaves them to the next run. ``df`` must not read from ``path``.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    frozen = df.checkpoint(eager=True)
     # Per-write option, so concurrent jobs of one session do not interfere.
-    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
+def read_lines(spark: SparkSession, path: str, months: Sequence[int] | None = None) -> DataFrame:
+    """All lines stored at ``path`` with their month index, of ``months`` only if given."""
+    lines = try_read_parquet(spark, path, STORED_LINES)
+    if lines is None:
+        return spark.createDataFrame([], STORED_LINES)
+    return lines if months is None else lines.where(F.col("mt").isin(list(months)))
+
+
+def read_history_table(spark: SparkSession, path: str, months: Sequence[int] | None = None,
+                       spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The current line of every stored series-month, with its month index."""
+    return latest_lines(read_lines(spark, path, months), spec)
+
+
 def merge_lines(batch: DataFrame, history_path: str, quarantine_path: str | None = None,
-                n_buckets: int = 16, spec: PanelSpec = DEFAULT_SPEC) -> dict[str, int]:
+                spec: PanelSpec = DEFAULT_SPEC) -> None:
     """Merge one batch of sales lines into the history table at ``history_path``.
 
     Invalid lines never reach the history; with ``quarantine_path`` they are
-    merged, keyed by line_no, into a quarantine table partitioned by reason.
-    Returns the batch's valid and quarantined line counts.
+    appended to a quarantine table partitioned by reason.
     """
-    spark = batch.sparkSession
-    batch = batch.select(*SALES_COLUMNS)
-    valid, invalid = split_valid(batch, spec)
-    valid = with_partition_columns(valid, n_buckets, spec).cache()
-    counts = {"valid": valid.count(), "quarantined": 0}
-    if counts["valid"]:
-        touched = valid.select(*PARTITIONS).distinct()
-        months = [r["mt"] for r in touched.select("mt").distinct().collect()]
-        stored = try_read_parquet(spark, history_path)
-        merged = valid
-        if stored is not None:
-            old = (stored.where(F.col("mt").isin(months))
-                   .join(touched, list(PARTITIONS), "left_semi")
-                   .select(*SALES_COLUMNS, *PARTITIONS))
-            merged = old.unionByName(valid)
-        latest = latest_lines(merged, spec)
-        overwrite_partitions(latest.select(*SALES_COLUMNS, *PARTITIONS), history_path, PARTITIONS)
-    valid.unpersist()
+    valid, invalid = split_valid(batch.select(*SALES_COLUMNS), spec)
+    append_partitioned(with_month(valid, spec), history_path, "mt")
     if quarantine_path is not None:
-        bad = invalid.cache()
-        counts["quarantined"] = bad.count()
-        if counts["quarantined"]:
-            reasons = [r["reason"] for r in bad.select("reason").distinct().collect()]
-            stored_q = try_read_parquet(spark, quarantine_path)
-            merged_q = bad
-            if stored_q is not None:
-                merged_q = stored_q.where(F.col("reason").isin(reasons)).select(*bad.columns).unionByName(bad)
-            merged_q = merged_q.dropDuplicates(["line_no"])
-            overwrite_partitions(merged_q, quarantine_path, ("reason",))
-        bad.unpersist()
-    return counts
+        append_partitioned(invalid, quarantine_path, "reason")
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Every rejected line once, with its reason, however often its batch was merged."""
+    schema = StructType([*SALES.fields]).add("reason", "string")
+    lines = try_read_parquet(spark, path, schema)
+    return spark.createDataFrame([], schema) if lines is None else lines.distinct()
 
 
 def arrival_batches(sales: DataFrame, unit: str = "quarter") -> tuple[DataFrame, list]:

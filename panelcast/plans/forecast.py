@@ -39,7 +39,7 @@ from panelcast.operators.lags import add_lags
 from panelcast.operators.split import role_bounds
 from panelcast.operators.upsert import overwrite_partitions
 from panelcast.plans.common import Inputs
-from panelcast.sources.store import StepLog, job_dir, new_run_dir
+from panelcast.sources.store import StepLog, checkpoint_root, job_dir, new_run_dir
 from panelcast.sources.tables import feeds_signature
 
 log = logging.getLogger(__name__)
@@ -337,5 +337,6 @@ def write_back_month(spark: SparkSession, path: str, forecasts: DataFrame, m: in
     """
     month = spark.read.parquet(path).where(F.col("mt") == m)
     updated = apply_forecasts(month, forecasts.where(F.col("mt") == m), spec)
-    overwrite_partitions(updated.select(*PANEL_STORE_COLUMNS), path, ("mt",))
+    checkpoint_root(spark)
+    overwrite_partitions(updated.select(*PANEL_STORE_COLUMNS).checkpoint(), path, ("mt",))
     return spark.read.parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import Window
 
 from panelcast.config import DEFAULT_SPEC, PanelSpec
 from panelcast.functions.columns import month_index, valid_sales_line
-from panelcast.operators.history import split_valid
+from panelcast.operators.history import SALES_COLUMNS, split_valid
 from panelcast.operators.upsert import arrival_batches, merge_lines, read_history_table
 from panelcast.plans.common import Inputs
 from panelcast.sources.csv_io import read_csv, write_csv
@@ -159,15 +159,15 @@ def request_feed_ingest(spark: SparkSession, data_dir: str, spec: PanelSpec = DE
 
 
 def sales_history_upsert(spark: SparkSession, data_dir: str, unit: str = "quarter",
-                         n_buckets: int = 16, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+                         spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Replay the sales feed in arrival batches, merging each into the stored history table."""
     sales = Inputs(spark, data_dir, spec).feeds.sales
     run = new_run_dir(job_dir(spark, "sales_history_upsert", data_dir))
     tagged, periods = arrival_batches(sales, unit)
     for p in periods:
         merge_lines(tagged.where(F.col("_arrival") == F.lit(p)).drop("_arrival"),
-                    f"{run}/history", f"{run}/quarantine", n_buckets, spec)
-    return read_history_table(spark, f"{run}/history")
+                    f"{run}/history", f"{run}/quarantine", spec)
+    return read_history_table(spark, f"{run}/history", spec=spec).select(*SALES_COLUMNS)
 
 
 def csv_roundtrip(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -128,10 +128,13 @@ def feature_matrix(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT
 
     Car model and body type enter as first-seen codes.
     """
-    inp = Inputs(spark, data_dir, spec)
-    lags = lag_table(inp)
-    codes = first_seen_codes(inp.backfilled, ("model", "bodyType"))
-    coded = apply_codes(lags, codes, ("bodyType", "model"))
+    panel = Inputs(spark, data_dir, spec).feature_panel
+    # Stored once: both the lags and the codes need every panel row.
+    path = new_run_dir(job_dir(spark, "feature_matrix", data_dir))
+    panel.write.parquet(path)
+    panel = spark.read.schema(panel.schema).parquet(path)
+    codes = first_seen_codes(panel, ("model", "bodyType"))
+    coded = apply_codes(add_lags(panel, spec=spec), codes, ("bodyType", "model"))
     cols = [c if c not in ("bodyType", "model") else f"{c}_code" for c in feature_names(spec)]
     return coded.select("id", "adcode", "model", "mt",
                         F.col("label").cast("double").alias("label"),
@@ -169,7 +172,8 @@ def write_joined_panel(joined: DataFrame, path: str, fmt: str = "parquet") -> Da
         write_csv(out, path)
         return read_csv(joined.sparkSession, path, out.schema)
     out = joined.select(*PANEL_DUMP_COLUMNS, "mt")
-    out.write.mode("errorifexists").partitionBy("mt").parquet(path)
+    # Each month's rows meet before the write, so a task writes one month and not a file for each.
+    out.hint("rebalance", "mt").write.mode("errorifexists").partitionBy("mt").parquet(path)
     return out.sparkSession.read.parquet(path).select(*PANEL_DUMP_COLUMNS)
 
 
@@ -180,7 +184,6 @@ def joined_panel_dump(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFA
     return write_joined_panel(inp.joined, path)
 
 
-
 EXPORT_FEATURES = ("regYear", "regMonth", "adcode", "bodyType", "model")
 
 

@@ -2,29 +2,30 @@
 
 The feed is read as a file stream with its declared schema. Every job keeps
 its progress in a streaming checkpoint and writes with ``foreachBatch`` into
-tables whose merge is idempotent (the winner of a series-month is decided by
-``line_no``), or into a file sink, which commits each micro-batch exactly
-once. A micro-batch replayed after a failure therefore changes nothing, and
-a restarted query continues from its checkpoint with no line lost or applied
-twice.
+tables that only grow (the current line of a series-month is decided by
+``line_no`` when they are read), or into a file sink, which commits each
+micro-batch exactly once. A micro-batch replayed after a failure therefore
+changes nothing, and a restarted query continues from its checkpoint with no
+line lost or applied twice.
 
 State lives in tables, not in the streaming state store: history grows with
-the number of series-months, which a table partitioned by month and series
-bucket handles at any size, while a state store would keep it all on the
-executors.
+the number of series-months, which a table partitioned by month handles at any
+size, while a state store would keep it all on the executors.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from panelcast.config import DEFAULT_SPEC, PanelSpec
 from panelcast.functions.columns import month_end_micros, valid_sales_line
+from panelcast.operators.history import SALES_COLUMNS
 from panelcast.operators.lags import add_lags
 from panelcast.operators.panel import attach_covariates
-from panelcast.operators.upsert import (overwrite_partitions, merge_lines, read_history_table,
-                                        with_partition_columns)
+from panelcast.operators.upsert import (STORED_LINES, append_partitioned, merge_lines, overwrite_partitions,
+                                        read_history_table, read_lines, with_month)
 from panelcast.sources.schemas import SALES
 from panelcast.sources.store import job_dir, try_read_parquet
 from panelcast.sources.tables import feed_path, read_feed
@@ -65,16 +66,16 @@ def run_available(stream: DataFrame, checkpoint: str, batch_fn=None, sink_path:
 
 
 class HistoryTables:
-    """The folders of one streaming history: history, quarantine and derived tables."""
+    """The folders of one streaming history: history, quarantine and progress."""
 
-    def __init__(self, base: str, n_buckets: int = 16, spec: PanelSpec = DEFAULT_SPEC):
-        self.base, self.n_buckets, self.spec = base, n_buckets, spec
+    def __init__(self, base: str, spec: PanelSpec = DEFAULT_SPEC):
+        self.base, self.spec = base, spec
         self.history = f"{base}/history"
         self.quarantine = f"{base}/quarantine"
         self.checkpoint = f"{base}/_stream"
 
-    def merge(self, batch: DataFrame) -> dict[str, int]:
-        return merge_lines(batch, self.history, self.quarantine, self.n_buckets, self.spec)
+    def merge(self, batch: DataFrame) -> None:
+        merge_lines(batch, self.history, self.quarantine, self.spec)
 
 
 def ingest_stream(spark: SparkSession, source: str, tables: HistoryTables,
@@ -91,17 +92,16 @@ def streaming_sales_ingest(spark: SparkSession, data_dir: str, spec: PanelSpec =
     """Read the sales feed as a stream and keep the upserted history table current."""
     tables = HistoryTables(job_dir(spark, "streaming_sales_ingest", data_dir), spec=spec)
     ingest_stream(spark, feed_path(data_dir, "monthly_sales"), tables)
-    return read_history_table(spark, tables.history)
+    return read_history_table(spark, tables.history, spec=spec).select(*SALES_COLUMNS)
 
 
 def refresh_month_totals(spark: SparkSession, tables: HistoryTables, months: list[int],
                          totals_path: str) -> None:
     """Recompute national totals of ``months`` from the history table and replace their partitions."""
-    hist = try_read_parquet(spark, tables.history)
-    if hist is None or not months:
+    if not months:
         return
     spec = tables.spec
-    t = (hist.where(F.col("mt").isin(months))
+    t = (read_history_table(spark, tables.history, months, spec)
          .groupBy("model", spec.year_col, spec.month_col, "mt")
          .agg(F.sum(spec.target_col).cast("long").alias("total_volume"),
               F.count(F.lit(1)).alias("n_regions")))
@@ -159,39 +159,19 @@ def run_watermarked_totals(spark: SparkSession, source: str, base: str, days: in
     totals = f"{base}/totals"
 
     def batch_fn(batch: DataFrame, epoch: int) -> None:
-        valid = batch.where(valid_sales_line(spec)).withColumn("_late", late_flag(spec, days)).cache()
-        late = with_partition_columns(valid.where("_late").drop("_late"), 1, spec).drop("bucket")
-        months = [r[0] for r in valid.select(
-            ((F.col(spec.year_col) - spec.base_year) * 12 + F.col(spec.month_col)).cast("int"))
-            .distinct().collect()]
-        if late.take(1):
-            stored = try_read_parquet(spark, late_path)
-            touched = [r[0] for r in late.select("mt").distinct().collect()]
-            merged = late if stored is None else stored.where(F.col("mt").isin(touched)) \
-                .select(*late.columns).unionByName(late)
-            overwrite_partitions(merged.dropDuplicates(["line_no"]), late_path, ("mt",))
-        merge_lines(valid.where(~F.col("_late")).drop("_late"), on_time.history, None,
-                    on_time.n_buckets, spec)
-        hist = try_read_parquet(spark, on_time.history)
-        late_all = try_read_parquet(spark, late_path)
-        kept = (hist.where(F.col("mt").isin(months)).groupBy("mt").agg(
+        months = _touched_months(batch, spec)
+        if not months:
+            return
+        valid = batch.where(valid_sales_line(spec)).withColumn("_late", late_flag(spec, days))
+        append_partitioned(with_month(valid.where("_late").drop("_late"), spec), late_path, "mt")
+        merge_lines(valid.where(~F.col("_late")).drop("_late"), on_time.history, None, spec)
+        kept = read_history_table(spark, on_time.history, months, spec).groupBy("mt").agg(
             F.sum(spec.target_col).alias("total_volume"), F.count(F.lit(1)).alias("n_series"))
-            if hist is not None else None)
-        n_late = (late_all.where(F.col("mt").isin(months)).groupBy("mt").agg(
-            F.count(F.lit(1)).alias("n_late")) if late_all is not None else None)
-        axis = spark.createDataFrame([(m,) for m in months], "mt int")
-        t = axis
-        t = t.join(kept, "mt", "left") if kept is not None else t.withColumns(
-            {"total_volume": F.lit(None).cast("long"), "n_series": F.lit(None).cast("long")})
-        t = t.join(n_late, "mt", "left") if n_late is not None else t.withColumn(
-            "n_late", F.lit(None).cast("long"))
-        t = t.select("mt",
-                     F.coalesce("total_volume", F.lit(0)).cast("long").alias("total_volume"),
-                     F.coalesce("n_series", F.lit(0)).cast("long").alias("n_series"),
-                     F.coalesce("n_late", F.lit(0)).cast("long").alias("n_late"))
-        if months:
-            overwrite_partitions(t, totals, ("mt",))
-        valid.unpersist()
+        n_late = late_lines(spark, base, months).groupBy("mt").agg(F.count(F.lit(1)).alias("n_late"))
+        t = (spark.createDataFrame([(m,) for m in months], "mt int")
+             .join(kept, "mt", "left").join(n_late, "mt", "left"))
+        overwrite_partitions(t.select("mt", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in (
+            "total_volume", "n_series", "n_late")]), totals, ("mt",))
 
     run_available(sales_stream(spark, source, max_files_per_trigger), f"{base}/_stream", batch_fn)
     out = try_read_parquet(spark, totals)
@@ -203,9 +183,9 @@ def run_watermarked_totals(spark: SparkSession, source: str, base: str, days: in
     return out.select(year.alias("regYear"), month.alias("regMonth"), "total_volume", "n_series", "n_late")
 
 
-def late_lines(spark: SparkSession, base: str) -> DataFrame | None:
-    """The late side table of a watermarked-totals run under ``base``."""
-    return try_read_parquet(spark, f"{base}/late")
+def late_lines(spark: SparkSession, base: str, months: list[int] | None = None) -> DataFrame:
+    """The late lines of a watermarked-totals run under ``base``, each once."""
+    return read_lines(spark, f"{base}/late", months).dropDuplicates(["line_no"])
 
 
 def streaming_watermarked_month_totals(spark: SparkSession, data_dir: str, days: int = 60,
@@ -239,43 +219,71 @@ def streaming_covariate_enrichment(spark: SparkSession, data_dir: str,
     return spark.read.schema(enriched.schema).parquet(f"{base}/enriched")
 
 
-def refresh_lags(spark: SparkSession, tables: HistoryTables, buckets: list[int], lag_path: str,
+def refresh_lags(spark: SparkSession, tables: HistoryTables, batch: DataFrame, version: int, lag_path: str,
                  max_lag: int = 12) -> None:
-    """Rebuild the label lags of the series buckets a batch touched and replace those partitions."""
-    hist = try_read_parquet(spark, tables.history)
-    if hist is None or not buckets:
-        return
+    """Recompute the label lags that the lines of ``batch`` affect, and append them as ``version``.
+
+    A line changes its own month and the lags of the ``max_lag`` months after
+    it. So each series of the batch is recomputed from its first changed month
+    to ``max_lag`` months after its last one; no other series is touched.
+    """
     spec = tables.spec
-    rows = hist.where(F.col("bucket").isin(buckets)).select(
-        *spec.series_keys, "mt", "bucket", F.col(spec.target_col).alias("label"))
-    lagged = add_lags(rows, (("label", max_lag),), spec)
-    overwrite_partitions(lagged, lag_path, ("bucket",))
+    keys = list(spec.series_keys)
+    changed = (with_month(batch.where(valid_sales_line(spec)), spec)
+               .groupBy(*[F.col(k).alias(f"_{k}") for k in keys])
+               .agg(F.min("mt").alias("_first"), F.max("mt").alias("_last")))
+    first, last = changed.agg(F.min("_first"), F.max("_last")).first()
+    if first is None:
+        return
+    months = range(first - max_lag, last + max_lag + 1)
+    same_series = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    rows = (read_history_table(spark, tables.history, months, spec)
+            .select(*keys, "mt", F.col(spec.target_col).alias("label")).join(changed, same_series))
+    lagged = (add_lags(rows, (("label", max_lag),), spec)
+              .where(F.col("mt").between(F.col("_first"), F.col("_last") + max_lag))
+              .withColumn("version", F.lit(version).cast("long")))
+    append_partitioned(lagged.select(*_lag_schema(max_lag, spec).names), lag_path, "mt")
+
+
+def _lag_schema(max_lag: int, spec: PanelSpec) -> StructType:
+    schema = StructType([STORED_LINES[c] for c in (*spec.series_keys, "mt")])
+    for c in ("label", *[f"shift_label_{k}" for k in range(1, max_lag + 1)], "version"):
+        schema = schema.add(c, LongType())
+    return schema
+
+
+def read_lags(spark: SparkSession, lag_path: str, max_lag: int = 12, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The newest version of every series-month in the lag table."""
+    schema = _lag_schema(max_lag, spec)
+    stored = try_read_parquet(spark, lag_path, schema)
+    if stored is None:
+        stored = spark.createDataFrame([], schema)
+    keys = [*spec.series_keys, "mt"]
+    values = [c for c in schema.names if c not in keys and c != "version"]
+    newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("_row"))
+    return newest.select(*keys, "_row.*")
 
 
 def run_lag_refresh(spark: SparkSession, source: str, base: str, max_lag: int = 12,
                     max_files_per_trigger: int | None = None,
                     spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Stream ``source`` into the history and lag tables under ``base``; return the lag table."""
+    """Stream ``source`` into the history and lag tables under ``base``; return the lag table.
+
+    The number of the micro-batch is the version of the lags it recomputes, so
+    a replayed batch writes the same version again.
+    """
     tables = HistoryTables(base, spec=spec)
     lag_path = f"{base}/lags"
 
     def extra(batch: DataFrame, epoch: int) -> None:
-        v = with_partition_columns(batch.where(valid_sales_line(spec)), tables.n_buckets, spec)
-        buckets = [r[0] for r in v.select("bucket").distinct().collect()]
-        refresh_lags(spark, tables, buckets, lag_path, max_lag)
+        refresh_lags(spark, tables, batch, epoch, lag_path, max_lag)
 
     ingest_stream(spark, source, tables, max_files_per_trigger, extra=extra)
-    out = try_read_parquet(spark, lag_path)
-    cols = [*spec.series_keys, "mt", "label", *[f"shift_label_{k}" for k in range(1, max_lag + 1)]]
-    if out is None:
-        return spark.createDataFrame([], ", ".join(
-            ["adcode int", "model string", "mt int", "label long"]
-            + [f"shift_label_{k} long" for k in range(1, max_lag + 1)]))
-    return out.select(*[F.col(c).cast("int") if c == "mt" else F.col(c) for c in cols])
+    return read_lags(spark, lag_path, max_lag, spec)
 
 
 def incremental_lag_refresh(spark: SparkSession, data_dir: str, max_lag: int = 12,
                             spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Keep sales lag features current as lines stream in, rebuilding only touched series buckets."""
+    """Keep sales lag features current as lines stream in, recomputing only what new or restated months affect."""
     base = job_dir(spark, "incremental_lag_refresh", data_dir, max_lag)
     return run_lag_refresh(spark, feed_path(data_dir, "monthly_sales"), base, max_lag, spec=spec)

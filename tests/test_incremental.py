@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from oracle import _norm
+from panelcast.functions.columns import valid_sales_line
 from panelcast.operators.history import SALES_COLUMNS, sales_history
 from panelcast.operators.lags import add_lags
-from panelcast.operators.upsert import merge_lines, read_history_table
+from panelcast.operators.upsert import merge_lines, read_history_table, read_quarantine
 from panelcast.sources.schemas import SALES
 from panelcast.streaming.sales_stream import HistoryTables, ingest_stream
 
@@ -30,7 +32,7 @@ def test_merge_order_and_repeats_do_not_matter(spark, data_root, scratch_dir):
     for name, order in (("fwd", [0, 1, 2]), ("rev", [2, 1, 0]), ("rep", [1, 0, 1, 2, 2])):
         path = f"{scratch_dir}/{name}"
         for i in order:
-            merge_lines(parts[i], path, f"{path}_q", n_buckets=4)
+            merge_lines(parts[i], path, f"{path}_q")
         assert _rows(read_history_table(spark, path), SALES_COLUMNS) == expected
 
 
@@ -42,7 +44,7 @@ def test_stream_restart_loses_and_repeats_nothing(spark, data_root, scratch_dir)
     batches = sales.withColumn("_b", F.pmod(F.col("line_no"), F.lit(4)))
     for b in range(2):
         batches.where(F.col("_b") == b).drop("_b").write.parquet(f"{src}/part{b}")
-    tables = HistoryTables(f"{scratch_dir}/tables", n_buckets=4)
+    tables = HistoryTables(f"{scratch_dir}/tables")
     ingest_stream(spark, f"{src}/*", tables, max_files_per_trigger=1)
     first = read_history_table(spark, tables.history).count()
     for b in range(2, 4):
@@ -53,6 +55,21 @@ def test_stream_restart_loses_and_repeats_nothing(spark, data_root, scratch_dir)
     assert _rows(read_history_table(spark, tables.history), SALES_COLUMNS) == expected
 
 
+def test_merge_keeps_every_stored_file_and_rejects_once(spark, data_root, scratch_dir):
+    sales = _feed(spark, data_root)
+    path = f"{scratch_dir}/history"
+    early, late = sales.where("line_no % 2 = 0"), sales.where("line_no % 2 = 1")
+    merge_lines(early, path, f"{path}_q")
+    before = {p: p.stat().st_mtime_ns for p in Path(path).rglob("*.parquet")}
+    # A merge that died half way leaves some of its lines behind; the replay brings them all again.
+    merge_lines(late.where("line_no % 3 = 0"), path, f"{path}_q")
+    merge_lines(late, path, f"{path}_q")
+    assert before and all(p.stat().st_mtime_ns == t for p, t in before.items())
+    assert _rows(read_history_table(spark, path), SALES_COLUMNS) == _rows(sales_history(sales), SALES_COLUMNS)
+    rejected = sales.exceptAll(sales.where(valid_sales_line())).distinct()
+    assert _rows(read_quarantine(spark, f"{path}_q"), SALES_COLUMNS) == _rows(rejected, SALES_COLUMNS)
+
+
 def brute_force_lag(rows, k):
     index = {(a, m, t): v for a, m, t, v in rows if v is not None}
     return sorted((a, m, t, v, index.get((a, m, t - k))) for a, m, t, v in rows)

@@ -50,6 +50,19 @@ def test_restated_month_changes_later_lags(spark, scratch_dir):
     assert lag1() == {1: (10, None, None), 2: (25, 10, None), 3: (30, 25, 10)}
 
 
+def test_only_affected_series_and_months_are_recomputed(spark, scratch_dir):
+    src, base = f"{scratch_dir}/src", f"{scratch_dir}/state"
+    _deliver(spark, src, "b1", [_line(10 * a + i, a, "A", 2016, i, i, T) for a in (1, 2) for i in range(1, 8)])
+    run_lag_refresh(spark, f"{src}/*", base, max_lag=2)
+    _deliver(spark, src, "b2", [_line(99, 1, "A", 2016, 3, 50, T)])
+    out = run_lag_refresh(spark, f"{src}/*", base, max_lag=2)
+    written = spark.read.parquet(f"{base}/lags").where("version = 1").select("adcode", "mt").collect()
+    assert sorted(map(tuple, written)) == [(1, 3), (1, 4), (1, 5)]
+    found = {r["mt"]: (r["label"], r["shift_label_1"], r["shift_label_2"]) for r in out.where("adcode = 1").collect()}
+    assert found == {1: (1, None, None), 2: (2, 1, None), 3: (50, 2, 1), 4: (4, 50, 2), 5: (5, 4, 50), 6: (6, 5, 4),
+                     7: (7, 6, 5)}
+
+
 def test_late_lines_are_counted_not_applied(spark, scratch_dir):
     src, base = f"{scratch_dir}/src", f"{scratch_dir}/state"
     # January closes 60 days after 2016-02-01, that is on 2016-04-01.
