@@ -4,7 +4,9 @@ A text is a blob named by its SHA-256 digest. The ledger remembers, for each
 blob and each rule version, the spans that were found. A scan reads only pairs
 it has not seen: copies are scanned once, a second run over the same corpus
 scans nothing, and a changed rule rescans with that rule alone. Findings are
-then joined back to every row that holds the blob.
+then joined back to every row that holds the blob. The rows of a blob are dealt
+to ``PATH_PARTS`` parts for that, so a text that a third of all rows hold is no
+single task.
 
 Spans are code points, end exclusive. Matching uses the JVM's regular
 expressions; no row leaves it.
@@ -22,7 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.text import let, whole
+from panelcast.llm.text import whole
+from panelcast.llm.workspace import stored
 from panelcast.sources.store import try_read_parquet
 
 
@@ -49,6 +52,8 @@ HEX = SecretRule("hex", "[0-9a-f]{16,}")
 PRIVATE_KEY = SecretRule("private_key", "-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----")
 RULES = (ASSIGN, ACCESS, HEX, PRIVATE_KEY)
 
+PATH_PARTS = 256
+
 _LEDGER = "blob binary, rule string, spans array<struct<start:int,end:int>>"
 _SPANS = "array<struct<start:int,end:int>>"
 
@@ -109,7 +114,9 @@ def find_secrets(docs: DataFrame, ledger_path: str, rules: tuple[SecretRule, ...
                .select("blob", rule.alias("r"), F.explode("spans").alias("s"))
                .groupBy("blob").agg(F.sort_array(F.collect_list(F.struct(
                    "s.start", "r.kind", "r.name", "s.end"))).alias("findings")))
-    paths = docs.select("doc_id", F.unhex(F.sha2(whole("text"), 256)).alias("blob"))
-    return (paths.join(by_blob, "blob", "left")
+    paths = stored(docs.select("doc_id", F.unhex(F.sha2(whole("text"), 256)).alias("blob"),
+                               F.pmod(F.xxhash64("doc_id"), F.lit(PATH_PARTS)).cast("int").alias("part")), "secret_paths")
+    by_part = paths.select("blob", "part").distinct().join(by_blob, "blob")
+    return (paths.join(by_part, ["blob", "part"], "left")
             .select("doc_id", F.coalesce("findings", F.array().cast(
                 "array<struct<start:int,kind:int,name:string,end:int>>")).alias("findings")))
