@@ -9,9 +9,9 @@ Two verdicts decide whether a document stays:
   rejected.
 
 Copies of one document are a matter for deduplication, not for quality. A
-line's frequency therefore counts different texts, not rows, and only lines of
-at most ``max_line_words`` words can be boilerplate: longer passages repeat
-because documents were copied.
+line's frequency therefore counts different texts, not rows, and near copies of
+a text count once. Only lines of at most ``max_line_words`` words can be
+boilerplate: longer passages repeat because documents were copied.
 
 Everything runs as DataFrame expressions. Text is read in place and never
 shuffled; hashes are combined inside each task before they are, so a host that
@@ -31,7 +31,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.line_dedup import keep_bitmaps, line_rows, remove_lines
+from panelcast.llm.near_copies import near_copy_groups, text_sketches
 from panelcast.llm.text import digest, let, lines, trimmed, whole, word_count, words
+from panelcast.llm.workspace import stored
 
 SYMBOLS = "[#*$%&|<>]+"
 WINDOW = 8
@@ -42,7 +44,7 @@ LINE_PARTS = 256
 class QualityLimits:
     min_words: int = 20
     max_repeat_percent: int = 30
-    #: A line in this many different texts of one host is boilerplate.
+    #: A line in this many different texts of one host is boilerplate; near copies are one text.
     min_texts: int = 20
     max_line_words: int = 30
     #: A document that keeps less than this percentage of its words is depleted.
@@ -96,12 +98,22 @@ def boilerplate_lines(docs: DataFrame, limits: QualityLimits = QualityLimits())
              .withColumn("line_words", word_count(F.col("line")))
              .where(F.col("line_words") <= limits.max_line_words)
              .select("doc_id", "text_hash", "pos", "line_words", *digest(F.struct("host", F.lower("line")), "line")))
-    part = ["line_a", "line_b", "part"]
+    line = ["line_a", "line_b"]
+    part = [*line, "part"]
     short = short.withColumn("part", F.pmod("text_hash", F.lit(LINE_PARTS)).cast("int"))
     counts = short.select(*part, "text_hash").distinct().groupBy(*part).count()
-    texts = F.sum("count").over(Window.partitionBy("line_a", "line_b"))
+    texts = F.sum("count").over(Window.partitionBy(*line))
     frequent = counts.select(*part, texts.alias("texts")).where(F.col("texts") >= limits.min_texts).drop("texts")
-    return short.join(frequent, part).select("doc_id", "text_hash", "pos", "line_words")
+    shared = stored(short.join(frequent, part), "shared_lines")
+
+    # Only texts that hold such a line can change its count by being near copies.
+    holders = shared.select("text_hash").distinct()
+    copies = near_copy_groups(text_sketches(docs).join(holders, "text_hash", "left_semi"))
+    different = (shared.select(*line, "text_hash").distinct().join(copies, "text_hash", "left")
+                 .select(*line, F.coalesce("first_copy", "text_hash").alias("group")).distinct()
+                 .groupBy(*line).count().where(F.col("count") >= limits.min_texts).select(*line))
+    boilerplate = shared.select(*part).distinct().join(different, line)
+    return shared.join(boilerplate, part).select("doc_id", "text_hash", "pos", "line_words")
 
 
 def judge_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
