@@ -10,8 +10,8 @@ Two verdicts decide whether a document stays:
 
 Copies of one document are a matter for deduplication, not for quality. A
 line's frequency therefore counts different texts, not rows, and near copies of
-a text count once. Only lines of at most ``max_line_words`` words can be
-boilerplate: longer passages repeat because documents were copied.
+a text count once. Lines of any length can be boilerplate, so long notices are
+found as well as menus.
 
 Everything runs as DataFrame expressions. Text is read in place and never
 shuffled; hashes are combined inside each task before they are, so a host that
@@ -46,7 +46,6 @@ class QualityLimits:
     max_repeat_percent: int = 30
     #: A line in this many different texts of one host is boilerplate; near copies are one text.
     min_texts: int = 20
-    max_line_words: int = 30
     #: A document that keeps less than this percentage of its words is depleted.
     min_own_percent: int = 20
 
@@ -93,18 +92,17 @@ def base_measures(docs: DataFrame) -> DataFrame:
 def boilerplate_lines(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Every occurrence of a boilerplate line: (doc_id, text_hash, pos, line_words)."""
     host = docs.select("doc_id", "text", F.col("source").alias("host"))
-    short = (line_rows(host, "host")
-             .withColumn("line", trimmed(F.col("line"))).where(F.col("line") != "")
-             .withColumn("line_words", word_count(F.col("line")))
-             .where(F.col("line_words") <= limits.max_line_words)
-             .select("doc_id", "text_hash", "pos", "line_words", *digest(F.struct("host", F.lower("line")), "line")))
+    filled = (line_rows(host, "host")
+              .withColumn("line", trimmed(F.col("line"))).where(F.col("line") != "")
+              .withColumn("line_words", word_count(F.col("line")))
+              .select("doc_id", "text_hash", "pos", "line_words", *digest(F.struct("host", F.lower("line")), "line")))
     line = ["line_a", "line_b"]
     part = [*line, "part"]
-    short = short.withColumn("part", F.pmod("text_hash", F.lit(LINE_PARTS)).cast("int"))
-    counts = short.select(*part, "text_hash").distinct().groupBy(*part).count()
+    filled = filled.withColumn("part", F.pmod("text_hash", F.lit(LINE_PARTS)).cast("int"))
+    counts = filled.select(*part, "text_hash").distinct().groupBy(*part).count()
     texts = F.sum("count").over(Window.partitionBy(*line))
     frequent = counts.select(*part, texts.alias("texts")).where(F.col("texts") >= limits.min_texts).drop("texts")
-    shared = stored(short.join(frequent, part), "shared_lines")
+    shared = stored(filled.join(frequent, part), "shared_lines")
 
     # Only texts that hold such a line can change its count by being near copies.
     holders = shared.select("text_hash").distinct()
