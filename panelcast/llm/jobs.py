@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import (best_fit_packing, embedding_dedup, language_id, line_dedup, quality_rules, secret_scan,
-                           simhash_dedup, source_mixing, token_files)
+from panelcast.llm import (best_fit_packing, embedding_dedup, exact_dedup, language_id, line_dedup,
+                           quality_rules, secret_scan, simhash_dedup, source_mixing, token_files)
 from panelcast.llm.workspace import new_table_path
 
 
@@ -92,3 +92,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.train(docs.where(~language_id.held_out("doc_id")))
     found = language_id.identify(docs, model)
     return found.select("doc_id", language_id.held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the one of all equal texts that stays, how many there are, and the digest of the text."""
+    found = exact_dedup.exact_duplicates(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
