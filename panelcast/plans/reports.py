@@ -10,7 +10,7 @@ from panelcast.functions.columns import valid_sales_line
 from panelcast.operators import profiles
 from panelcast.operators.history import history_as_of as known_history
 from panelcast.operators.history import series_month_conflicts as month_conflicts
-from panelcast.operators.lags import add_lags
+from panelcast.operators.lags import add_lags, calendar_lag
 from panelcast.operators.panel import attach_covariates
 from panelcast.plans.common import Inputs
 
@@ -159,3 +159,28 @@ def horizon_feature_drift(spark: SparkSession, data_dir: str, spec: PanelSpec =
             .select("target", "feature", F.col("fit.null_share").alias("fit_null_share"),
                     F.col("fit.mean").alias("fit_mean"), F.col("own.null_share").alias("target_null_share"),
                     F.col("own.mean").alias("target_mean")))
+
+
+def search_lead_profile(spark: SparkSession, data_dir: str, max_lead: int = 12,
+                        spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per car model and lead: how changes in searches go along with changes in sales that many months later.
+
+    Only changes between calendar months that a series really has are paired.
+    All leads come from one window pass and one aggregation.
+    """
+    inp = Inputs(spark, data_dir, spec)
+    rows = attach_covariates(inp.history, inp.feeds.search, inp.feeds.replies).select(
+        *spec.series_keys, "mt", spec.target_col, "popularity")
+    changes = rows.select(*spec.series_keys, "mt", *[
+        (F.col(c) - calendar_lag(c, 1, spec)).cast("double").alias(name)
+        for c, name in ((spec.target_col, "sales"), ("popularity", "searches"))])
+    leads = [F.struct(F.lit(k).alias("lead"), (F.col("searches") if k == 0 else calendar_lag("searches", k, spec))
+                      .alias("searches")) for k in range(max_lead + 1)]
+    first = spec.history_months - max_lead + 2
+    pairs = (changes.select("model", F.when(F.col("mt") >= first, F.col("sales")).alias("sales"), F.array(*leads).alias("leads"))
+             .select("model", "sales", F.inline("leads")))
+    paired = F.col("sales").isNotNull() & F.col("searches").isNotNull()
+    sales, searches = (F.when(paired, F.col(c)) for c in ("sales", "searches"))
+    varies = (F.min(sales) < F.max(sales)) & (F.min(searches) < F.max(searches))
+    return pairs.groupBy("model", "lead").agg(
+        F.count(sales).alias("n_pairs"), F.when(varies, F.corr(sales, searches)).alias("correlation"))

@@ -52,3 +52,6 @@ FEEDS = {
     "user_replies": REPLIES,
     "forecast_requests": REQUESTS,
 }
+
+# Registrations of the requested months, which arrive later and are only read to score or extend a forecast.
+ACTUALS = "actual_sales"

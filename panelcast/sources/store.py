@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,13 @@ from pyspark.sql.utils import AnalysisException
 
 # Bump when a job's output for the same inputs would change, so restart
 # state written by an older version is not reused.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("step", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("note", T.StringType()),
+    T.StructField("recorded_at", T.LongType()),
 ])
 
 
@@ -88,6 +90,10 @@ _LOG_LOCK = threading.Lock()
 class StepLog:
     """Append-only record of finished steps of one job: step name -> data path.
 
+    A step recorded again replaces its earlier record, whose data stays where it
+    is. That makes the record the one commit of a step: whatever stops a write
+    before it, readers keep seeing the step as it was.
+
     Appends from threads of one application are serialised, because two
     concurrent Spark appends to one folder would share its temporary files.
     """
@@ -101,10 +107,10 @@ class StepLog:
         df = try_read_parquet(self.spark, self.path, _LOG_SCHEMA)
         if df is None:
             return {}
-        return {r["step"]: (r["path"], r["note"]) for r in df.collect()}
+        return {r["step"]: (r["path"], r["note"]) for r in df.orderBy("recorded_at").collect()}
 
     def record(self, step: str, path: str, note: str = "") -> None:
-        row = self.spark.createDataFrame([(step, path, note)], _LOG_SCHEMA)
+        row = self.spark.createDataFrame([(step, path, note, time.time_ns())], _LOG_SCHEMA)
         with _LOG_LOCK:
             row.coalesce(1).write.mode("append").parquet(self.path)
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.sources.schemas import FEEDS
+from panelcast.sources.schemas import ACTUALS, FEEDS, SALES
 from panelcast.sources.store import files_signature
 
 
@@ -25,6 +25,11 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(FEEDS[name]).parquet(feed_path(data_dir, name))
 
 
+def read_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan the later part of the sales feed, which holds the requested months."""
+    return spark.read.schema(SALES).parquet(feed_path(data_dir, ACTUALS))
+
+
 @dataclass(frozen=True)
 class Feeds:
     sales: DataFrame
@@ -43,7 +48,7 @@ def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     )
 
 
-def feeds_signature(spark: SparkSession, data_dir: str) -> str:
+def feeds_signature(spark: SparkSession, data_dir: str, *others: str) -> str:
     """Digest of the feed files' names, sizes and times, to tell restart state of changed feeds apart."""
-    told = files_signature(spark, *(feed_path(data_dir, name) for name in sorted(FEEDS)))
+    told = files_signature(spark, *(feed_path(data_dir, name) for name in (*sorted(FEEDS), *others)))
     return hashlib.sha256(repr(told).encode()).hexdigest()
