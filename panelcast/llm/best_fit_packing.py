@@ -80,63 +80,74 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def drain(bins: list[list[int]], lengths: np.ndarray, capacity: int, patience: int = 20) -> list[list[int]]:
-    """Local search that empties underfull bins; ``patience`` bins in a row that resist end it."""
+def drain(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
+    """Local search that empties underfull bins, until all of them were tried and none vanished.
+
+    It ends early once there are as few bins as any packing needs.
+    """
     fewest = max(-(-int(lengths.sum()) // capacity), int((2 * lengths > capacity).sum()))
     fill = np.array([int(lengths[b].sum()) for b in bins], "i8")
     alive = len(bins)
-    # Owner and length of every piece in an underfull bin; full bins have nothing to gain.
+    # The pieces of underfull bins; full bins have nothing to gain.
     items = np.array([i for b, f in zip(bins, fill, strict=True) if f < capacity for i in b], "i8")
     owner = np.full(len(lengths), -1, "i8")
     for b, held in enumerate(bins):
         owner[held] = b
-    resisted = 0
-    for source in np.argsort(fill, kind="stable").tolist():
-        if alive <= fewest or resisted >= patience or fill[source] >= capacity:
-            break
-        while bins[source]:
-            best = _best_exchange(source, bins, items, owner, lengths, fill, capacity)
-            if best is None:
+    before, resisted = None, set()  # bins of the same lengths resist alike until something moves
+    while alive > fewest and alive != before:
+        before = alive
+        for source in np.argsort(fill, kind="stable").tolist():
+            if alive == fewest or fill[source] == capacity:
                 break
-            given, taken, target = best
-            for moved, a, b in ((given, source, target), (taken, target, source)):
-                for i in moved:
-                    bins[a].remove(i)
-                    bins[b].append(i)
-                    owner[i] = b
-                    fill[a] -= lengths[i]
-                    fill[b] += lengths[i]
-        if bins[source]:
-            resisted += 1
-        else:
-            resisted, alive = 0, alive - 1
+            told = tuple(sorted(lengths[bins[source]].tolist()))
+            if told in resisted:
+                continue
+            resisted.add(told)
+            while bins[source] and (best := _best_exchange(source, bins, items, owner, lengths, fill, capacity)):
+                given, taken, target = best
+                resisted.clear()
+                for moved, a, b in ((given, source, target), (taken, target, source)):
+                    for i in moved:
+                        bins[a].remove(i)
+                        bins[b].append(i)
+                        owner[i] = b
+                        fill[a] -= lengths[i]
+                        fill[b] += lengths[i]
+            alive -= bool(told) and not bins[source]
     return [b for b in bins if b]
 
 
 def _best_exchange(source, bins, items, owner, lengths, fill, capacity):
-    """The exchange that moves most tokens out of ``source`` into one fuller bin, or None."""
-    open_bins = np.flatnonzero((fill < capacity) & (fill > 0) & (np.arange(len(fill)) != source))
-    if not len(open_bins):
-        return None
-    gap = capacity - fill
-    best, gain = None, 0
+    """The exchange that moves most tokens out of ``source`` into one fuller bin, or None.
+
+    One or two pieces go, and none or one comes back. A piece of another bin, and
+    the bin's gap, bound the size that can take its place; the largest such size
+    is looked up among all that ``source`` can give.
+    """
+    held = bins[source]
+    kinds, first, count = np.unique(lengths[held], return_index=True, return_counts=True)
+    i, j = np.triu_indices(len(kinds))
+    twice = (i != j) | (count[i] > 1)
+    i, j = np.r_[np.arange(len(kinds)), i[twice]], np.r_[np.full(len(kinds), -1), j[twice]]
+    sizes = kinds[i] + np.where(j < 0, 0, kinds[j])
+    order = np.argsort(sizes, kind="stable")
+
     others = items[owner[items] != source]
-    for given in [*((i,) for i in bins[source]), *combinations(bins[source][:40], 2)]:
-        size = int(lengths[list(given)].sum())
-        if size <= gain:
-            continue
-        if len(given) == 1:
-            fits = open_bins[(gap[open_bins] >= size) & (fill[open_bins] + size > fill[source])]
-            if len(fits):
-                best, gain = (given, (), int(fits[np.argmin(gap[fits])])), size
-                continue
-        net = size - lengths[others]
-        at = owner[others]
-        valid = (net > gain) & (net <= gap[at]) & (fill[at] + net > fill[source])
-        if valid.any():
-            k = int(np.argmax(np.where(valid, net, 0)))
-            best, gain = (given, (int(others[k]),), int(at[k])), int(net[k])
-    return best
+    gaps = np.flatnonzero((fill > 0) & (fill < capacity))
+    gaps = gaps[gaps != source]
+    target = np.r_[gaps, owner[others]]
+    back = np.r_[np.zeros(len(gaps), "i8"), lengths[others]]
+    largest = np.searchsorted(sizes[order], back + capacity - fill[target], side="right") - 1
+    net = np.where(largest < 0, 0, sizes[order][largest] - back)
+    net[fill[target] + net <= fill[source]] = 0
+    if not len(net) or net.max() <= 0:
+        return None
+    best = int(np.argmax(net))
+    way = order[largest[best]]
+    given = [held[first[i[way]]]]
+    if j[way] >= 0:
+        given.append(next(p for p in held if lengths[p] == kinds[j[way]] and p != given[0]))
+    return given, [int(others[best - len(gaps)])] if best >= len(gaps) else [], int(target[best])
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, block_pieces: int = BLOCK_PIECES) -> DataFrame:

@@ -42,6 +42,28 @@ def test_token_files_round_trip(spark, vocabulary, scratch_dir):
     assert len(sums) == len(corpus.rows())
 
 
+def test_pieces_are_those_of_plain_encoding(spark, vocabulary):
+    tokenizer = Tokenizer.from_file(vocabulary)
+    expected = []
+    for doc_id, text, _ in corpus.rows():
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        for piece, start in enumerate(range(0, len(ids), 256)):
+            held = ids[start:start + 256]
+            expected.append((doc_id, piece, start, len(held), zlib.crc32(np.array(held, "<u4").tobytes())))
+    found = best_fit_packing.document_pieces(corpus.documents(spark), vocabulary, 0, 256).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
+def test_exchanges_reach_the_fewest_sequences():
+    # Best fit pairs 552 with 1044 and needs 1100 sequences; 1044 + 532 + 472 and 552 * 2 + 472 * 2 fill them.
+    lengths = np.array([1044] * 600 + [552] * 600 + [532] * 600 + [472] * 1200)
+    fitted = best_fit_packing.best_fit(lengths, 2048)
+    drained = best_fit_packing.drain([list(b) for b in fitted], lengths, 2048)
+    assert (len(fitted), len(drained)) == (1100, 900)
+    assert sorted(i for b in drained for i in b) == list(range(len(lengths)))
+    assert max(lengths[b].sum() for b in drained) <= 2048
+
+
 def test_packing_is_gapless_and_complete(spark, vocabulary):
     packed = best_fit_packing.pack_documents(corpus.documents(spark), vocabulary, 0, 256).toPandas()
     packed = packed.sort_values(["sequence_id", "offset"])
