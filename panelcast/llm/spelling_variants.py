@@ -38,9 +38,9 @@ from panelcast.llm.workspace import checkpointed, stored
 LETTERS = "etnihaosrcdulgmpbfvwykxjqz"
 #: Accented letters share the remaining groups.
 GROUPS = len(LETTERS) + 6
-SUBTRIE_WORDS = 20_000
-#: Words counted in a task before they are handed on, and cells compared at once.
-HELD_WORDS, BLOCK_CELLS = 500_000, 1 << 20
+SUBTRIE_WORDS = 8_000
+#: Words that a task counts before it hands them on, candidates it gathers before it verifies them, cells compared at once.
+HELD_WORDS, HELD_PAIRS, BLOCK_CELLS = 200_000, 200_000, 1 << 19
 
 _GROUP_OF = np.array([LETTERS.index(chr(c)) if chr(c) in LETTERS else len(LETTERS) + c % 6 for c in range(256)])
 
@@ -105,14 +105,14 @@ def one_edit_apart(words: list[str], a: np.ndarray, b: np.ndarray) -> np.ndarray
     return near
 
 
-def search_trie(trie: np.ndarray, seekers: np.ndarray, rank: np.ndarray, block: int = 4096) -> np.ndarray:
+def search_trie(trie: np.ndarray, seekers: np.ndarray, rank: np.ndarray, block: int = 4096) -> Iterator[np.ndarray]:
     """Candidate pairs (seeker, row of ``trie``) whose counts differ by a surplus and a deficit of one at most.
 
     ``trie`` is sorted by all its columns. A seeker meets only rows beyond its
     ``rank``, so each pair is found once: by the word that spends its surplus first.
     """
     none = np.zeros(0, "i8")
-    found = [np.zeros((2, 0), "i8")]
+    found, held = [], 0
     # Node: its rows, its level, and the seekers that have spent nothing, the surplus, or both.
     stack = [(0, len(trie), 0, np.arange(len(seekers)), none, none)]
     while stack:
@@ -128,6 +128,10 @@ def search_trie(trie: np.ndarray, seekers: np.ndarray, rank: np.ndarray, block:
                 close = (np.abs(gap).sum(2) <= 2) & (rank[some][:, None] < np.arange(low, high))
                 i, j = np.nonzero(close)
                 found.append(np.stack([some[i], j + low]))
+                held += len(i)
+            if held > HELD_PAIRS:
+                yield np.concatenate(found, axis=1)
+                found, held = [], 0
             continue
         counts = trie[low:high, level]
         cuts = [0, *(np.flatnonzero(np.diff(counts)) + 1), high - low]
@@ -137,7 +141,8 @@ def search_trie(trie: np.ndarray, seekers: np.ndarray, rank: np.ndarray, block:
             stack.append((low + start, low + end, level + 1, fresh[own_fresh == count],
                           np.concatenate([surplus[own_surplus == count], fresh[own_fresh == count - 1]]),
                           np.concatenate([spent[own_spent == count], surplus[own_surplus == count + 1]])))
-    return np.concatenate(found, axis=1)
+    if held:
+        yield np.concatenate(found, axis=1)
 
 
 def near_in_subtrie(group: pd.DataFrame) -> pd.DataFrame:
@@ -148,11 +153,12 @@ def near_in_subtrie(group: pd.DataFrame) -> pd.DataFrame:
     trie, guests = order[lives[order]], np.flatnonzero(~lives)
     seekers = np.concatenate([trie, guests])
     rank = np.concatenate([np.arange(len(trie)), np.full(len(guests), -1)])
-    i, j = search_trie(counts[trie], counts[seekers], rank)
-    a, b = seekers[i], trie[j]
-    near = one_edit_apart(words, a, b)
-    named = np.array(words, object)
-    return pd.DataFrame({"a": named[a[near]], "b": named[b[near]]})
+    pairs = [np.zeros((2, 0), "i8")]
+    for i, j in search_trie(counts[trie], counts[seekers], rank):
+        found = np.stack([seekers[i], trie[j]])
+        pairs.append(found[:, one_edit_apart(words, *found)])
+    a, b = np.array(words, object)[np.concatenate(pairs, axis=1)]
+    return pd.DataFrame({"a": a, "b": b})
 
 
 def _reach(levels: int) -> np.ndarray:

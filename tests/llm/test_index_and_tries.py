@@ -107,7 +107,7 @@ def test_search_finds_each_pair_once():
     counts = spelling_variants.letter_counts(words)
     order = np.lexsort(counts.T[::-1])
     named = [words[i] for i in order]
-    pairs = spelling_variants.search_trie(counts[order], counts[order], np.arange(len(words)), block=8)
+    pairs = np.concatenate([*spelling_variants.search_trie(counts[order], counts[order], np.arange(len(words)), block=8)], axis=1)
     near = pairs[:, spelling_variants.one_edit_apart(named, *pairs)]
     found = Counter(frozenset((named[i], named[j])) for i, j in near.T)
     assert found == Counter(frozenset((a, b)) for a in words for b in words if a < b and one_edit(a, b))
