@@ -37,9 +37,8 @@ from panelcast.operators.features import with_feature_vector
 from panelcast.operators.joins import lookup_join
 from panelcast.operators.lags import add_lags
 from panelcast.operators.split import role_bounds
-from panelcast.operators.upsert import overwrite_partitions
 from panelcast.plans.common import Inputs
-from panelcast.sources.store import StepLog, checkpoint_root, job_dir, new_run_dir
+from panelcast.sources.store import StepLog, job_dir, new_run_dir, write_step
 from panelcast.sources.tables import feeds_signature
 
 log = logging.getLogger(__name__)
@@ -318,25 +317,36 @@ def score_with_means(rows: DataFrame, by: str, valid_offset: int) -> DataFrame:
 
 PANEL_STORE_COLUMNS = ["id", "province", "adcode", "model", "bodyType", "regYear", "regMonth",
                        "salesVolume", "label", "is_future", "seq", "mt"]
+_PANEL_STORE = ("id long, province string, adcode int, model string, bodyType string, regYear int, regMonth int, "
+                "salesVolume long, label long, is_future boolean, seq long, mt int")
 
 
 def store_panel(panel: DataFrame, path: str) -> DataFrame:
-    """Store a panel partitioned by month index, so one month can be updated alone."""
-    panel.select(*PANEL_STORE_COLUMNS).write.mode("errorifexists").partitionBy("mt").parquet(path)
-    return panel.sparkSession.read.parquet(path)
+    """Store a panel under ``path`` by month, so that one month can be replaced alone."""
+    spark = panel.sparkSession
+    run = new_run_dir(path)
+    # The folder's month is a column of its own; ``mt`` stays in the files, which are read one month at a time.
+    panel.select(*PANEL_STORE_COLUMNS, F.col("mt").alias("month")).write.partitionBy("month").parquet(run)
+    months = [r["month"] for r in spark.read.parquet(run).select("month").distinct().collect()]
+    StepLog(spark, path).record_together({f"month_{m}": f"{run}/month={m}" for m in months})
+    return read_panel(spark, path)
+
+
+def read_panel(spark: SparkSession, path: str, months: list[int] | None = None) -> DataFrame:
+    """The panel stored at ``path``, or some of its months, each as it was last committed."""
+    held = StepLog(spark, path).finished()
+    steps = held if months is None else [f"month_{m}" for m in months if f"month_{m}" in held]
+    files = [held[step][0] for step in steps]
+    return spark.read.schema(_PANEL_STORE).parquet(*files) if files else spark.createDataFrame([], _PANEL_STORE)
 
 
 def write_back_month(spark: SparkSession, path: str, forecasts: DataFrame, m: int,
                      spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Merge month ``m``'s forecasts into the stored panel, rewriting only partition ``mt=m``.
+    """Merge month ``m``'s forecasts into the stored panel, writing that month anew and no other.
 
-    The partition is read through partition pruning, updated by series-month
-    and checkpointed before it replaces the old one, so the write never reads
-    the files it overwrites. Merging the same forecasts again leaves the
-    panel unchanged.
+    The new month counts from its record on; a write that stops before leaves
+    the old one in place. Merging the same forecasts again changes nothing.
     """
-    month = spark.read.parquet(path).where(F.col("mt") == m)
-    updated = apply_forecasts(month, forecasts.where(F.col("mt") == m), spec)
-    checkpoint_root(spark)
-    overwrite_partitions(updated.select(*PANEL_STORE_COLUMNS).checkpoint(), path, ("mt",))
-    return spark.read.parquet(path)
+    updated = apply_forecasts(read_panel(spark, path, [m]), forecasts.where(F.col("mt") == m), spec)
+    write_step(spark, StepLog(spark, path), f"month_{m}", updated.select(*PANEL_STORE_COLUMNS))
+    return read_panel(spark, path)

@@ -12,12 +12,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql.types import StructType
 
 from panelcast.config import DEFAULT_SPEC, PanelSpec
 from panelcast.functions.columns import month_index, valid_sales_line
 from panelcast.operators.history import SALES_COLUMNS, split_valid
 from panelcast.operators.upsert import arrival_batches, merge_lines, read_history_table
 from panelcast.plans.common import Inputs
+from panelcast.sources.csv_folder import read_in_order, with_first_seen_code
 from panelcast.sources.csv_io import read_csv, write_csv
 from panelcast.sources.schemas import REPLIES, REQUESTS, SALES, SEARCH
 from panelcast.sources.store import job_dir, new_run_dir
@@ -185,3 +187,17 @@ def csv_roundtrip(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_
         missing = df.exceptAll(back).count()
         parts.append((name, n_written, n_read, missing))
     return spark.createDataFrame(parts, "table_name string, n_written long, n_read long, n_mismatched long")
+
+
+def import_sales_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Import a sales feed delivered as a folder of CSV files, in the order of file names and lines.
+
+    Adds ``position``, counted from 1, and ``model_code``, which numbers car
+    models by their first line. Returns the imported table as stored.
+    """
+    schema = StructType([field for field in SALES if field.name != "line_no"])
+    run = new_run_dir(job_dir(spark, "sales_folder_import", folder))
+    lines = read_in_order(spark, folder, schema, f"{run}/lines")
+    coded = with_first_seen_code(lines, "model", "model_code").select("position", *schema.fieldNames(), "model_code")
+    coded.write.parquet(f"{run}/imported")
+    return spark.read.schema(coded.schema).parquet(f"{run}/imported")

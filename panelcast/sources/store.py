@@ -18,9 +18,9 @@ import hashlib
 import threading
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -110,9 +110,14 @@ class StepLog:
         return {r["step"]: (r["path"], r["note"]) for r in df.orderBy("recorded_at").collect()}
 
     def record(self, step: str, path: str, note: str = "") -> None:
-        row = self.spark.createDataFrame([(step, path, note, time.time_ns())], _LOG_SCHEMA)
+        self.record_together({step: path}, note)
+
+    def record_together(self, paths: dict[str, str], note: str = "") -> None:
+        """Record several steps by one file, so that all of them are finished or none."""
+        now = time.time_ns()
+        rows = self.spark.createDataFrame([(step, path, note, now) for step, path in paths.items()], _LOG_SCHEMA)
         with _LOG_LOCK:
-            row.coalesce(1).write.mode("append").parquet(self.path)
+            rows.coalesce(1).write.mode("append").parquet(self.path)
 
 
 def write_step(spark: SparkSession, log: StepLog, step: str, df: DataFrame,
@@ -140,5 +145,7 @@ def read_step(spark: SparkSession, log: StepLog, step: str,
     return reader.parquet(done[step][0])
 
 
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)
+def stored_step(spark: SparkSession, log: StepLog, step: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The stored table of ``step``, built first if it is not finished."""
+    done = read_step(spark, log, step)
+    return write_step(spark, log, step, build()) if done is None else done

@@ -205,8 +205,9 @@ def streaming_covariate_enrichment(spark: SparkSession, data_dir: str,
                                    spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Each arriving valid sales line with its search popularity and discussion counts.
 
-    A stream-static left join against the aggregated covariate lookups; the
-    file sink commits every micro-batch once, so restarts never duplicate.
+    A stream-static left join against the aggregated covariate lookups. The
+    file sink commits every micro-batch once, so restarts never duplicate. A
+    feed that is written anew is streamed again; its lines still count once.
     """
     base = job_dir(spark, "streaming_covariate_enrichment", data_dir)
     search = read_feed(spark, data_dir, "search_volume")
@@ -216,7 +217,7 @@ def streaming_covariate_enrichment(spark: SparkSession, data_dir: str,
         "line_no", "adcode", "model", "regYear", "regMonth", "salesVolume",
         "popularity", "carCommentVolum", "newsReplyVolum")
     run_available(enriched, f"{base}/_stream", sink_path=f"{base}/enriched")
-    return spark.read.schema(enriched.schema).parquet(f"{base}/enriched")
+    return spark.read.schema(enriched.schema).parquet(f"{base}/enriched").dropDuplicates(["line_no"])
 
 
 def refresh_lags(spark: SparkSession, tables: HistoryTables, batch: DataFrame, version: int, lag_path: str,
