@@ -15,15 +15,20 @@ and a line feed. Any ``<|`` inside a role or text gets a backslash, or one more
 if it has some, so control strings cannot be forged and reading restores the
 text exactly.
 
-Trees are spread over partitions by their sort order. A first turn that a
-third of all conversations share is one node; only small rows (identities and
-ranges) are joined to it.
+The depth-first order comes from sorting whole conversations by the digests of
+their turns: a node belongs to the first conversation in that order which has
+it, so each conversation writes the turns beyond those it shares with the ones
+before. Its ancestors' ranges are gathered in one walk along its turns. Work
+follows the number of turns, however long a conversation is. A first turn that a
+third of all conversations share is one node; the rows that look it up are dealt
+to ``PARTS`` parts.
 
 Defined results for odd input: a null text or role is the empty text; turns
 are ordered by number, then role, then text, nulls first; rows repeated in full
 are turns of their own; rows without a conversation id form one conversation
 with a null id; an empty table gives no nodes. Extra columns are ignored,
-whatever their names. A conversation must fit into a task's memory.
+whatever their names. Of a conversation, only digests and ranges of its turns
+must fit into a task's memory.
 """
 
 from __future__ import annotations
@@ -43,8 +48,10 @@ from panelcast.llm.workspace import stored
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 LEARNED_ROLE = "assistant"
-_TOKENS = ("node string, part int, start_in_part long, n_tokens long, loss_start int, loss_tokens int, "
+PARTS = 256
+_TOKENS = ("node string, owner long, part int, start_in_part long, n_tokens long, loss_start int, loss_tokens int, "
            "token_ids array<int>")
+_RANGES = "node string, position long, attends array<struct<start:long,end:long>>"
 _TURN = "node string, role string, text string, learned string, n_chars long"
 
 
@@ -81,19 +88,32 @@ class ChatTrees:
     members: DataFrame
 
 
-def prefix_nodes(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct prefixes (node, path, role, text), and (conv_id, depth, node) of every turn."""
-    text = F.coalesce("text", F.lit(""))
-    role = F.coalesce("role", F.lit(""))
-    turn = F.struct("turn", role.alias("role"), text.alias("text"))
-    talks = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    # A path names each turn by its digest; the digest of a path names the node.
-    told = F.transform("turns", lambda t: F.md5(F.concat(F.length(t["role"]).cast("string"), F.lit(":"),
-                                                         t["role"], t["text"])))
-    steps = talks.withColumn("path", told).select("conv_id", "path", F.posexplode("turns").alias("depth", "t"))
-    rows = steps.withColumn("path", F.slice("path", 1, F.col("depth") + 1)).select(
-        "conv_id", "depth", F.md5(F.array_join("path", "")).alias("node"), "path", "t.role", "t.text")
-    return rows.select("node", "path", "role", "text").dropDuplicates(["node"]), rows.select("conv_id", "depth", "node")
+def numbered_turns(turns: DataFrame) -> DataFrame:
+    """(conv_id, talk, depth, digest, node, role, text) of every turn, in order from depth 0.
+
+    ``talk`` names the conversation and is never null. ``node`` names the turn
+    together with all before it, by the exclusive or of their digests.
+    """
+    given = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = given.withColumn("depth", F.row_number().over(in_order) - 1).withColumns({
+        "digest": F.xxhash64("depth", "role", "text"), "check": F.xxhash64("text", "depth", "role")})
+    return rows.select(
+        "conv_id", F.coalesce(F.concat(F.lit("c"), F.col("conv_id").cast("string")), F.lit("")).alias("talk"), "depth",
+        "digest", F.concat_ws("-", "depth", F.bit_xor("digest").over(so_far), F.bit_xor("check").over(so_far)).alias("node"),
+        "role", "text")
+
+
+def node_owners(rows: DataFrame) -> DataFrame:
+    """(node, owner, talk, depth): the first conversation of each node when conversations are sorted by their turns."""
+    paths = rows.groupBy("talk").agg(F.sort_array(F.collect_list(F.struct("depth", "digest")))["digest"].alias("path"))
+    # Equal conversations have the same nodes, so one of them is enough.
+    different = paths.groupBy("path").agg(F.min("talk").alias("talk"))
+    ranked = stored(different.repartitionByRange("path").sortWithinPartitions("path")
+                    .select("talk", F.monotonically_increasing_id().alias("owner")), "chat_order")
+    return (rows.select("talk", "depth", "node").join(ranked, "talk").groupBy("node")
+            .agg(F.min(F.struct("owner", "talk", "depth")).alias("first")).select("node", "first.*"))
 
 
 def _encode(vocabulary: str):
@@ -107,33 +127,51 @@ def _encode(vocabulary: str):
             tokens = [a + b + c for a, b, c in zip(heads, bodies, ends, strict=True)]
             sizes = np.array([len(t) for t in tokens], "i8")
             yield pa.RecordBatch.from_arrays([
-                batch.column("node"), batch.column("part"), pa.array(start + np.cumsum(sizes) - sizes),
+                *(batch.column(c) for c in ("node", "owner", "part")), pa.array(start + np.cumsum(sizes) - sizes),
                 pa.array(sizes), pa.array([len(h) for h in heads], pa.int32()),
                 pa.array([len(b) if r == LEARNED_ROLE else 0 for r, b in zip(roles, bodies, strict=True)], pa.int32()),
                 pa.array(tokens, pa.list_(pa.int32()))],
-                ["node", "part", "start_in_part", "n_tokens", "loss_start", "loss_tokens", "token_ids"])
+                ["node", "owner", "part", "start_in_part", "n_tokens", "loss_start", "loss_tokens", "token_ids"])
             start += int(sizes.sum())
 
     return scan
 
 
-def merged_ranges(ranges):
-    """Ranges (start, end), sorted by start, with those that touch made one."""
-    kind = "array<struct<start:bigint,end:bigint>>"
-    joined = lambda done, r: F.when(
-        (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] == r["start"]),
-        F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(F.struct(
-            F.try_element_at(done, F.lit(-1))["start"].alias("start"), r["end"].alias("end")))))
-    return F.aggregate(ranges, F.array().cast(kind),
-                       lambda done, r: F.coalesce(joined(done, r), F.concat(done, F.array(r))))
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Position and ancestors' ranges of the nodes that each conversation owns; its turns arrive in order."""
+    walked, position, ranges = None, 0, []
+    for batch in batches:
+        found = []
+        for node, owner, walker, start, size in zip(
+                *(batch.column(c).to_pylist() for c in ("node", "owner", "walker", "start", "n_tokens")), strict=True):
+            if walker != walked:
+                walked, position, ranges = walker, 0, []
+            if owner == walker:
+                found.append((node, position, [{"start": a, "end": b} for a, b in ranges]))
+            if ranges and ranges[-1][1] == start:
+                ranges[-1] = (ranges[-1][0], start + size)
+            else:
+                ranges.append((start, start + size))
+            position += size
+        columns = zip(*found, strict=True) if found else [[]] * 3
+        kinds = [pa.string(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
+                                         ["node", "position", "attends"])
+
+
+def looked_up(rows: DataFrame, table: DataFrame, by: str) -> DataFrame:
+    """``rows`` joined to ``table`` on ``node``; the rows of a node are dealt to parts by the column ``by``."""
+    dealt = rows.withColumn("deal", F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int"))
+    return dealt.join(dealt.select("node", "deal").distinct().join(table, "node"), ["node", "deal"]).drop("deal")
 
 
 def format_chats(turns: DataFrame, vocabulary: str) -> ChatTrees:
     """Write the prefix trees of all conversations in ``turns`` (conv_id, turn, role, text)."""
-    nodes, members = prefix_nodes(turns)
-    nodes, members = stored(nodes, "chat_prefixes"), stored(members, "chat_members")
-    ordered = (nodes.repartitionByRange("path").sortWithinPartitions("path")
-               .select("node", "role", "text", F.spark_partition_id().alias("part")))
+    rows = stored(numbered_turns(turns), "chat_turns")
+    owners = stored(node_owners(rows), "chat_owners")
+    ordered = (rows.select("talk", "depth", "role", "text").join(owners, ["talk", "depth"])
+               .repartitionByRange("owner", "depth").sortWithinPartitions("owner", "depth")
+               .select("node", "owner", "role", "text", F.spark_partition_id().alias("part")))
     tokens = stored(ordered.mapInArrow(_encode(vocabulary), _TOKENS), "chat_tokens")
 
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
@@ -141,18 +179,14 @@ def format_chats(turns: DataFrame, vocabulary: str) -> ChatTrees:
     parts = F.broadcast(tokens.groupBy("part").agg(F.sum("n_tokens").alias("n"))
                         .select("part", F.coalesce(before, F.lit(0)).alias("part_start")))
     placed = tokens.join(parts, "part").withColumn("start", F.col("part_start") + F.col("start_in_part"))
-    ranges = placed.select(F.col("node").alias("ancestor"), "start", (F.col("start") + F.col("n_tokens")).alias("end"))
-    above = nodes.select("node", F.explode(F.transform(
-        F.sequence(F.lit(0), F.size("path") - 1), lambda n: F.md5(F.array_join(F.slice("path", 1, n), "")))
-    ).alias("ancestor"))
-    paths = (above.join(ranges, "ancestor").groupBy("node")
-             .agg(F.sum(F.col("end") - F.col("start")).alias("position"),
-                  F.sort_array(F.collect_list(F.struct("start", "end"))).alias("attends")))
-    out = (placed.join(paths, "node", "left")
-           .select("node", "start", F.coalesce("position", F.lit(0)).alias("position"),
-                   merged_ranges(F.coalesce("attends", F.array().cast("array<struct<start:bigint,end:bigint>>")))
-                   .alias("attends"), "loss_start", "loss_tokens", "token_ids"))
-    return ChatTrees(stored(out, "chat_trees"), members)
+
+    walkers = owners.select("talk", F.col("owner").alias("walker")).distinct()
+    steps = looked_up(rows.select("talk", "depth", "node").join(walkers, "talk"),
+                      placed.select("node", "owner", "start", "n_tokens"), by="talk")
+    paths = (steps.repartition("walker").sortWithinPartitions("walker", "depth")
+             .select("node", "owner", "walker", "start", "n_tokens").mapInArrow(_walk, _RANGES))
+    out = placed.join(paths, "node").select("node", "start", "position", "attends", "loss_start", "loss_tokens", "token_ids")
+    return ChatTrees(stored(out, "chat_trees"), rows.select("conv_id", "depth", "node"))
 
 
 def read_turns(nodes: DataFrame, vocabulary: str) -> DataFrame:
@@ -178,7 +212,7 @@ def read_turns(nodes: DataFrame, vocabulary: str) -> DataFrame:
 def read_conversations(trees: ChatTrees, vocabulary: str) -> DataFrame:
     """(conv_id, turns) restored from the output; a turn has depth, role, text, learned and n_chars."""
     turns = read_turns(trees.nodes, vocabulary)
-    return (trees.members.join(turns, "node").groupBy("conv_id")
+    return (looked_up(trees.members, turns, by="conv_id").groupBy("conv_id")
             .agg(F.sort_array(F.collect_list(F.struct("depth", "role", "text", "learned", "n_chars"))).alias("turns")))
 
 

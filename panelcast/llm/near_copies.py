@@ -3,7 +3,8 @@
 Two texts are near copies if they share at least ``min_shared_percent`` of the
 pairs of neighbouring words that either holds. The share is measured on the
 ``SKETCH`` smallest hashes of each text's pairs, which is exact for texts with
-fewer pairs. Links join texts into groups.
+fewer pairs. For others it may err by a few points, so ``SLACK`` points less are
+enough there. Links join texts into groups.
 
 Texts are linked through candidates: ``BANDS`` keys, each drawn from a text's
 sketch so that near copies agree on some of them. Every text is compared with
@@ -24,6 +25,7 @@ from panelcast.llm.text import let, whole, words
 from panelcast.llm.workspace import stored
 
 SKETCH = 64
+SLACK = 7
 BANDS = 8
 BAND_HASHES = 3
 PARTS = 256
@@ -67,6 +69,7 @@ def near_copy_groups(sketches: DataFrame, min_shared_percent: int = 80) -> DataF
              .select("text_hash", "first").distinct())
     other = sketches.select(F.col("text_hash").alias("first"), F.col("sketch").alias("first_sketch"))
     links = (pairs.join(sketches, "text_hash").join(other, "first")
-             .where(shared_percent(F.col("sketch"), F.col("first_sketch")) >= min_shared_percent)
+             .where(shared_percent(F.col("sketch"), F.col("first_sketch")) >= min_shared_percent - F.when(
+                 F.greatest(F.size("sketch"), F.size("first_sketch")) == SKETCH, SLACK).otherwise(0))
              .select(F.col("text_hash").alias("a"), F.col("first").alias("b")))
     return connected_components(links).select(F.col("node").alias("text_hash"), F.col("root").alias("first_copy"))

@@ -114,9 +114,15 @@ def boilerplate_lines(docs: DataFrame, limits: QualityLimits = QualityLimits())
     return shared.join(boilerplate, part).select("doc_id", "text_hash", "pos", "line_words")
 
 
-def judge_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """Measures and verdict of each row of ``docs``, which has doc_id, text and source."""
-    removed = (boilerplate_lines(docs, limits).distinct().groupBy("doc_id", "text_hash")
+def judge_documents(docs: DataFrame, limits: QualityLimits = QualityLimits(),
+                    boilerplate: DataFrame | None = None) -> DataFrame:
+    """Measures and verdict of each row of ``docs``, which has doc_id, text and source.
+
+    ``boilerplate`` are the documents' boilerplate lines, if they are known already.
+    """
+    if boilerplate is None:
+        boilerplate = boilerplate_lines(docs, limits)
+    removed = (boilerplate.distinct().groupBy("doc_id", "text_hash")
                .agg(F.sum("line_words").alias("removed")))
     base = base_measures(docs).alias("b")
     same = (F.col("b.doc_id").eqNullSafe(F.col("r.doc_id"))) & (F.col("b.text_hash") == F.col("r.text_hash"))
@@ -130,14 +136,16 @@ def judge_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
             .select("b.*", "n_boilerplate_words", "base_failed", "kept"))
 
 
-def keep_good_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
+def keep_good_documents(docs: DataFrame, limits: QualityLimits = QualityLimits(),
+                        boilerplate: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs`` that pass, unchanged."""
-    bad = (judge_documents(docs, limits).where(~F.col("kept")).select("doc_id", "text_hash").distinct().alias("bad"))
+    bad = (judge_documents(docs, limits, boilerplate).where(~F.col("kept")).select("doc_id", "text_hash").distinct().alias("bad"))
     same = (F.col("d.doc_id").eqNullSafe(F.col("bad.doc_id"))
             & (F.xxhash64(whole(F.col("d.text"))) == F.col("bad.text_hash")))
     return docs.alias("d").join(bad, same, "left_anti")
 
 
-def without_boilerplate(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """``docs`` with boilerplate lines taken out of ``text``."""
-    return remove_lines(docs, keep_bitmaps(boilerplate_lines(docs, limits)))
+def clean_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """The rows of ``docs`` that pass, with boilerplate lines taken out of ``text``."""
+    boilerplate = stored(boilerplate_lines(docs, limits), "boilerplate_lines")
+    return remove_lines(keep_good_documents(docs, limits, boilerplate), keep_bitmaps(boilerplate))

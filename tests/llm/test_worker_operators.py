@@ -165,6 +165,38 @@ def test_chat_trees_share_turns_and_restore_texts(spark):
         ends += len(node["token_ids"])
 
 
+def test_chat_trees_attend_to_exactly_the_turns_above(spark):
+    """Made-up talks that branch at every depth, one of them very long, with columns that clash with inner names."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rng = np.random.default_rng(6)
+    talks = {c: [f"say {rng.integers(3)}" for _ in range(rng.integers(1, 6))] for c in range(60)}
+    long = [f"turn {i % 7}" for i in range(1500)]
+    talks |= {100: long, 101: [*long[:700], "elsewhere"], 102: long}
+    rows = [(c, i, "user", t, 1, "x", 2) for c, turns in talks.items() for i, t in enumerate(turns)]
+    trees = chat_format.format_chats(spark.createDataFrame(
+        rows, "conv_id long, turn int, role string, text string, depth int, node string, owner int"), path)
+    nodes = {r.node: r for r in trees.nodes.collect()}
+    assert len(nodes) == len({tuple(t[:d]) for t in talks.values() for d in range(1, len(t) + 1)})
+    members = trees.members.collect()
+    above = {(r.conv_id, r.depth): nodes[r.node] for r in members}
+    for (conv_id, depth), node in above.items():
+        ranges = []  # those of the turns above, with neighbours joined
+        for d in range(depth if conv_id < 100 or depth > 1490 else 0):
+            start, end = above[conv_id, d].start, above[conv_id, d].start + len(above[conv_id, d].token_ids)
+            if ranges and ranges[-1][1] == start:
+                start = ranges.pop()[0]
+            ranges.append((start, end))
+        assert not ranges or [tuple(r) for r in node.attends] == ranges
+    found = {r.conv_id: [t.text for t in r.turns] for r in chat_format.read_conversations(trees, path).collect()}
+    assert found == talks
+
+
+def test_chat_trees_of_nothing(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat_format.conversation_digests(none, path).count() == 0
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     given = [(i, corpus.prose(i, 5 + i % 40), f"s{i % 4}" if i % 9 else None) for i in range(600)]
     docs = corpus.documents(spark, given)
