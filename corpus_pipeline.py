@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, data_dir) and works on all that the stage before
 it kept. Every result is written to the shared checkpoint folder and read back,
 so a lost executor repeats one stage at most.
+
+Odd rows pass as each stage's module states: documents without text fail the
+quality rules, repeated rows are near duplicates of which one stays, and an empty
+table gives no sequences. Extra columns are kept up to the last stage.
 """
 
 from __future__ import annotations
@@ -15,8 +19,8 @@ from panelcast.llm.workspace import stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that fail the quality rules go."""
-    return quality_rules.keep_good_documents(docs)
+    """Documents that fail the quality rules go; the others lose the menus and notices of their host."""
+    return quality_rules.clean_documents(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
