@@ -21,7 +21,7 @@ it, so each conversation writes the turns beyond those it shares with the ones
 before. Its ancestors' ranges are gathered in one walk along its turns. Work
 follows the number of turns, however long a conversation is. A first turn that a
 third of all conversations share is one node; the rows that look it up are dealt
-to ``PARTS`` parts.
+to parts.
 
 Defined results for odd input: a null text or role is the empty text; turns
 are ordered by number, then role, then text, nulls first; rows repeated in full
@@ -44,11 +44,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelcast.llm.workspace import stored
+from panelcast.llm.workspace import looked_up, stored
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 LEARNED_ROLE = "assistant"
-PARTS = 256
 _TOKENS = ("node string, owner long, part int, start_in_part long, n_tokens long, loss_start int, loss_tokens int, "
            "token_ids array<int>")
 _RANGES = "node string, position long, attends array<struct<start:long,end:long>>"
@@ -159,12 +158,6 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["node", "position", "attends"])
 
 
-def looked_up(rows: DataFrame, table: DataFrame, by: str) -> DataFrame:
-    """``rows`` joined to ``table`` on ``node``; the rows of a node are dealt to parts by the column ``by``."""
-    dealt = rows.withColumn("deal", F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int"))
-    return dealt.join(dealt.select("node", "deal").distinct().join(table, "node"), ["node", "deal"]).drop("deal")
-
-
 def format_chats(turns: DataFrame, vocabulary: str) -> ChatTrees:
     """Write the prefix trees of all conversations in ``turns`` (conv_id, turn, role, text)."""
     rows = stored(numbered_turns(turns), "chat_turns")
@@ -182,7 +175,7 @@ def format_chats(turns: DataFrame, vocabulary: str) -> ChatTrees:
 
     walkers = owners.select("talk", F.col("owner").alias("walker")).distinct()
     steps = looked_up(rows.select("talk", "depth", "node").join(walkers, "talk"),
-                      placed.select("node", "owner", "start", "n_tokens"), by="talk")
+                      placed.select("node", "owner", "start", "n_tokens"), ["node"], by="talk")
     paths = (steps.repartition("walker").sortWithinPartitions("walker", "depth")
              .select("node", "owner", "walker", "start", "n_tokens").mapInArrow(_walk, _RANGES))
     out = placed.join(paths, "node").select("node", "start", "position", "attends", "loss_start", "loss_tokens", "token_ids")
@@ -212,7 +205,7 @@ def read_turns(nodes: DataFrame, vocabulary: str) -> DataFrame:
 def read_conversations(trees: ChatTrees, vocabulary: str) -> DataFrame:
     """(conv_id, turns) restored from the output; a turn has depth, role, text, learned and n_chars."""
     turns = read_turns(trees.nodes, vocabulary)
-    return (looked_up(trees.members, turns, by="conv_id").groupBy("conv_id")
+    return (looked_up(trees.members, turns, ["node"], by="conv_id").groupBy("conv_id")
             .agg(F.sort_array(F.collect_list(F.struct("depth", "role", "text", "learned", "n_chars"))).alias("turns")))
 
 

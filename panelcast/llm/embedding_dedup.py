@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
 from panelcast.llm.tiles import groups, in_order, tiled
-from panelcast.llm.workspace import stored
+from panelcast.llm.workspace import looked_up, stored
 
 TABLES = 8
 SEED = 11
@@ -166,8 +166,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tables:
     vector = F.col("embedding").cast("array<double>")
     sound = (F.size(vector) > 0) & ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) \
         & F.exists(vector, lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
-    # Adding 0.0 turns -0.0 into 0.0, so equal vectors have equal hashes.
-    plain = F.transform(vector, lambda x: x + F.lit(0.0))
+    # Adding 0.0 turns -0.0 into 0.0, so equal vectors have equal hashes. Rows travel in the column's own precision.
+    plain = F.transform(vector, lambda x: x + F.lit(0.0)).cast(vectors.schema["embedding"].dataType)
     rows = vectors.select("vec_id", F.col("label").cast("string").alias("label"), plain.alias("vector"),
                           F.coalesce(sound, F.lit(False)).alias("sound"))
     key = [F.xxhash64("label", "vector").alias("key_a"), F.xxhash64(F.lit(1), "label", "vector").alias("key_b")]
@@ -184,5 +184,5 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tables:
                      F.coalesce("root", "id").alias("component_id")))
     alone = rows.where(~F.col("sound")).select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                                F.col("vec_id").alias("component_id"))
-    return (keyed.select("vec_id", "key_a", "key_b").join(named, ["key_a", "key_b"])
+    return (looked_up(keyed.select("vec_id", "key_a", "key_b"), named, ["key_a", "key_b"], by="vec_id")
             .select("vec_id", "n_links", "component_id").unionByName(alone))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.components import connected_components
 from panelcast.llm.text import lower_ascii, whole
 from panelcast.llm.tiles import groups, in_order, tiled
-from panelcast.llm.workspace import stored
+from panelcast.llm.workspace import looked_up, stored
 
 SEED = 42
 BITS = 64
@@ -126,7 +126,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
                     .select("fp", F.coalesce("root", "fp").alias("root"), "least")
     groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     named = rooted.join(groups, "root").select("fp", "component_id")
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    return looked_up(prints, named, ["fp"], by="doc_id").select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
