@@ -42,9 +42,6 @@ class PanelSpec:
     targets: tuple[int, ...] = (25, 26, 27, 28)
     # Fill value for missing lags and codes in the learner matrix.
     missing_fill: float = -1.0
-    # Lookups whose row count is at most this are broadcast; larger ones
-    # are shuffled. Counted before the join, never assumed.
-    broadcast_rows: int = 1_000_000
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property

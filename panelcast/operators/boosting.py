@@ -11,23 +11,19 @@ Three presets describe the learners a forecast can use:
 * ``deep``: 675 trees of depth 10, rate 0.01, squared loss boosted from
   the mean label, no stopping.
 
-The shallow squared-loss preset runs on ``GBTRegressor``: every tree level
-is one distributed aggregation of per-node histograms, so training scales
-with the cluster. Spark's GBT adds its first tree at full weight, which a
-depth-10 tree with single-row leaves turns into a near copy of the training
-months; the deep preset therefore starts from the mean label and adds every
-tree at the learning rate, as single-machine boosting libraries do. That
-loop, and gamma loss, which has no Spark ML implementation, are boosting
-written with Spark ML trees: each round fits one regression tree
-(``RandomForestRegressor`` with a single tree, which gives row and feature
-sampling) to the residuals or to the Newton target of the gamma deviance.
+Every tree level is one distributed aggregation of per-node histograms, so
+training scales with the cluster. Spark's own gradient boosting adds its first
+tree at full weight; the presets start from the mean label instead and add every
+tree at the learning rate, as single-machine boosting libraries do. That loop,
+and gamma loss, which has no Spark ML implementation, are boosting written with
+Spark ML trees: each round fits one regression tree (``RandomForestRegressor``
+with a single tree, which gives row and feature sampling) to the residuals or to
+the Newton target of the gamma deviance.
 
 Early stopping follows the patience rule: the best round is the first round
 with the lowest validation loss such that ``patience`` further rounds bring
-no lower loss. Spark's GBT grows the same first trees for the same seed
-whatever the round budget, so the budget grows fourfold until the rule
-fires instead of always growing the maximum number of rounds; the discarded
-fits cost at most a third of the last one.
+no lower loss. Scores are carried from round to round, so boosting ends exactly
+there and no tree is grown twice.
 """
 
 from __future__ import annotations
@@ -70,14 +66,12 @@ class BoostingPreset:
         return replace(self, max_rounds=n)
 
 
-# Shallow presets split on 255 histogram bins, as single-machine boosting
-# libraries do by default; the deep preset keeps Spark's 32, because the
-# histogram of every node of a depth-10 level is aggregated and 255 bins
-# would make each of its 675 trees several times slower.
+# All presets split on Spark's 32 histogram bins. The histogram of every node is
+# aggregated at each level, and more bins make a round several times slower.
 SQUARED = BoostingPreset("squared", "squared", 2000, 0.05, 5, subsample=0.9, feature_fraction=0.7,
-                         min_rows_per_leaf=5, seed=2019, patience=100, max_bins=255)
+                         min_rows_per_leaf=5, seed=2019, patience=100, from_mean=True)
 GAMMA = BoostingPreset("gamma", "gamma", 2000, 0.05, 5, subsample=0.9, feature_fraction=0.7,
-                       seed=2019, patience=100, category_coding="string_sorted", max_bins=255)
+                       seed=2019, patience=100, category_coding="string_sorted")
 DEEP = BoostingPreset("deep", "squared", 675, 0.01, 10, seed=2019, from_mean=True)
 
 PRESETS = {p.name: p for p in (SQUARED, GAMMA, DEEP)}

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import lookup_join
+from panelcast.operators.joins import stored_lookup
 
 NUMERIC_CATEGORIES = ("adcode", "regMonth")
 
@@ -101,15 +101,15 @@ def apply_codes(panel: DataFrame, codes: DataFrame, columns: tuple[str, ...],
     null value is matched as that text. Dictionaries are small, computed once
     and joined per column.
     """
-    out, codes = panel, codes.cache()
+    out, codes = panel, stored_lookup(codes)
     for c in columns:
         d = codes.where(F.col("column") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}"))
         v = F.col(c).cast("string")
         if null_text is not None:
             v = F.coalesce(v, F.lit(null_text))
-        out = lookup_join(out.withColumn(f"_k_{c}", v), d,
-                          F.col(f"_k_{c}").eqNullSafe(F.col(f"_v_{c}"))).drop(f"_k_{c}", f"_v_{c}")
+        same = F.col(f"_k_{c}").eqNullSafe(F.col(f"_v_{c}"))
+        out = out.withColumn(f"_k_{c}", v).join(d, same, "left").drop(f"_k_{c}", f"_v_{c}")
     return out
 
 

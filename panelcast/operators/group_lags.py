@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_SPEC, PanelSpec
-from panelcast.operators.joins import lookup_join
+from panelcast.operators.joins import stored_lookup
 
 
 def group_month_totals(history: DataFrame, groupings: dict[str, str], spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -34,12 +34,12 @@ def add_group_lags(panel: DataFrame, groupings: dict[str, str], months: int = 12
     element is null when the group has no history in that month; so is every
     element of a row without a group.
     """
-    totals = group_month_totals(panel.where(~F.col("is_future")), groupings, spec).cache()
+    totals = stored_lookup(group_month_totals(panel.where(~F.col("is_future")), groupings, spec))
     out = panel
     for name, c in groupings.items():
         lookup = totals.where(F.col("grouping") == name).select(F.col("member").alias("_member"), "totals")
         lags = F.transform(F.sequence(F.lit(1), F.lit(months)),
                            lambda k: F.try_element_at("totals", F.col("mt") - k))
-        out = (lookup_join(out, lookup, F.col(c).cast("string") == F.col("_member"))
+        out = (out.join(lookup, F.col(c).cast("string") == F.col("_member"), "left")
                .withColumn(name, lags).drop("_member", "totals"))
     return out

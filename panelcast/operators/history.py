@@ -4,10 +4,10 @@ The sales feed re-delivers and restates lines. The current value of a
 series-month is its valid line with the largest ``line_no``; that rule makes
 the result independent of batch order and of repeated deliveries.
 
-``max_by`` over a struct of the line's columns is one aggregation with a
-partial step before the shuffle. Its buffer is variable-width, so Spark runs
-it sort-based, which spills rather than fails; a series-month only holds its
-few re-delivered lines, so no group is hot.
+Few lines of a feed are ever superseded. Its history therefore aggregates keys
+and line numbers only and drops the superseded lines, so whole lines are neither
+sorted nor, as long as these are few, shuffled. Stored tables, where a line may
+stand twice, pick the line by ``max_by`` instead.
 """
 
 from __future__ import annotations
@@ -43,10 +43,16 @@ def latest_lines(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
 
 
 def sales_history(sales: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Current valid line of every series-month, plus its month index ``mt``."""
+    """Current valid line of every series-month, plus its month index ``mt``.
+
+    ``line_no`` must be unique, as it is in a feed.
+    """
+    keys = list(spec.series_month_keys)
     valid = sales.where(valid_sales_line(spec))
-    hist = latest_lines(valid, spec)
-    return hist.withColumn("mt", month_index(spec.year_col, spec.month_col, spec.base_year))
+    repeated = (valid.groupBy(*keys).agg(F.max("line_no").alias("_last"), F.count("*").alias("_lines"))
+                .where(F.col("_lines") > 1).select(*[F.col(k).alias(f"_{k}") for k in keys], "_last"))
+    superseded = [*[F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], F.col("line_no") < F.col("_last")]
+    return valid.join(repeated, superseded, "left_anti").withColumn("mt", month_index(spec.year_col, spec.month_col, spec.base_year))
 
 
 def history_as_of(sales: DataFrame, as_of, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -1,25 +1,27 @@
-"""Joining a lookup whose size is checked, not assumed.
+"""Joining a lookup whose size is measured, not assumed.
 
 Dictionaries and per-model lookups are usually tiny next to the panel, but
-their size depends on the data (distinct values, models, regions). The
-lookup is computed once and counted; it is broadcast only when its row count
-is under the bound, and joined with a shuffle otherwise. Either way the
-large side is never shuffled just to meet a small table.
+their size depends on the data (distinct values, models, regions). The lookup
+is stored first. Spark then knows its size in bytes and broadcasts it below
+``spark.sql.autoBroadcastJoinThreshold``; a larger one is shuffled. Nothing
+stays in memory when the job is done.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from panelcast.config import DEFAULT_SPEC
+from panelcast.sources.store import checkpoint_root, new_run_dir
 
-DEFAULT_MAX_ROWS = DEFAULT_SPEC.broadcast_rows
 
+def stored_lookup(lookup: DataFrame) -> DataFrame:
+    """``lookup`` computed once and read back, so that Spark knows its size."""
+    spark = lookup.sparkSession
+    path = new_run_dir(f"{checkpoint_root(spark)}/panelcast/lookups")
+    lookup.write.parquet(path)
+    return spark.read.schema(lookup.schema).parquet(path)
 
-def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``df.join(lookup, on, how)``, broadcasting ``lookup`` when it has at most ``max_rows`` rows."""
-    lookup = lookup.cache()
-    side = F.broadcast(lookup) if lookup.count() <= max_rows else lookup
-    return df.join(side, on, how)
+
+def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left") -> DataFrame:
+    """``df`` joined to the stored ``lookup``; ``on`` names columns by text or ``F.col``."""
+    return df.join(stored_lookup(lookup), on, how)

@@ -11,7 +11,7 @@ one row per month, so no window partition grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_SPEC, PanelSpec
@@ -41,17 +41,17 @@ def lag_names(lags: tuple[tuple[str, int], ...]) -> list[str]:
     return [f"shift_{c}_{k}" for c, n in lags for k in range(1, n + 1)]
 
 
-def assert_unique_series_months(panel: DataFrame, value_cols: list[str],
-                                spec: PanelSpec = DEFAULT_SPEC) -> None:
-    """Fail when one series-month holds two rows with a non-null value in ``value_cols``.
+def write_lags(panel: DataFrame, path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Store ``panel`` with its lag features at ``path`` and return the stored table.
 
-    A lag would otherwise have two candidates; ``max`` would hide the clash.
+    Fails when a series-month has more than one labelled row, of which a lag
+    could show only one. Such rows are counted while the table is written.
     """
-    keys = [*spec.series_keys, "mt"]
-    filled = F.lit(False)
-    for c in value_cols:
-        filled = filled | F.col(c).isNotNull()
-    dup = (panel.where(filled).groupBy(*keys).count().where(F.col("count") > 1)
-           .select(*keys).limit(1).collect())
-    if dup:
-        raise ValueError(f"series-month {tuple(dup[0])} has more than one valued row")
+    clashing = F.count(spec.label_col).over(series_window(spec).rangeBetween(0, 0)) > 1
+    found = Observation("labelled series-months")
+    lagged = (add_lags(panel, spec=spec).withColumn("_clashing", clashing & F.col(spec.label_col).isNotNull())
+              .observe(found, F.count_if("_clashing").alias("rows")).drop("_clashing"))
+    lagged.write.parquet(path)
+    if found.get["rows"]:
+        raise ValueError(f"{found.get['rows']} labelled rows share their series-month with another")
+    return panel.sparkSession.read.schema(lagged.schema).parquet(path)

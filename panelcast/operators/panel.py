@@ -5,8 +5,8 @@ each key meets at most one row and a join can never multiply panel rows.
 The search lookup grows with series-months and is joined by the planner's
 choice (with adaptive execution, broadcast only after its measured size is
 below the threshold). The per-model lookups (discussion counts, body types)
-are counted first and broadcast only under a row bound, so the panel is
-never shuffled just to meet them.
+are stored first, so their size is known and the panel is not shuffled to
+meet small ones.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def attach_covariates(rows: DataFrame, search: DataFrame, replies: DataFrame) ->
         F.col("_single").alias("has_replies"))
     s_cond = [rows[k].eqNullSafe(s[f"_s_{k}"]) if k == "province" else rows[k] == s[f"_s_{k}"]
               for k in SEARCH_KEYS]
-    r_cond = [rows[k] == r[f"_r_{k}"] for k in REPLY_KEYS]
+    r_cond = [F.col(k) == F.col(f"_r_{k}") for k in REPLY_KEYS]
     out = (lookup_join(rows.join(s, s_cond, "left"), r, r_cond)
            .drop(*[f"_s_{k}" for k in SEARCH_KEYS], *[f"_r_{k}" for k in REPLY_KEYS]))
     return (out.withColumn("has_search", F.coalesce("has_search", F.lit(False)))

@@ -20,7 +20,7 @@ from panelcast.operators.encoding import (
 )
 from panelcast.operators.features import feature_array, feature_names
 from panelcast.operators.group_lags import add_group_lags
-from panelcast.operators.lags import add_lags, calendar_lag as lag_expr
+from panelcast.operators.lags import add_lags, write_lags, calendar_lag as lag_expr
 from panelcast.operators.panel import attach_covariates
 from panelcast.operators.split import add_split_flags, role_bounds
 from panelcast.operators.upsert import overwrite_partitions
@@ -116,9 +116,10 @@ def lag_table(inp: Inputs) -> DataFrame:
 
 
 def lag_feature_table(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The 36 calendar lag features of every panel row, in one window pass."""
+    """The 36 calendar lag features of every panel row, in one window pass, stored as a table."""
     inp = Inputs(spark, data_dir, spec)
-    lags = add_lags(inp.joined, spec=spec)
+    keep = ["id", "adcode", "model", "mt", *[c for c, _ in spec.lags]]
+    lags = write_lags(inp.joined.select(*keep), new_run_dir(job_dir(spark, "lag_feature_table", data_dir)), spec)
     return lags.select("id", "adcode", "model", "mt",
                        *[F.col(c).cast("long").alias(c) for c in spec.lag_names()])
 

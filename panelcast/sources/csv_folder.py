@@ -36,4 +36,4 @@ def with_first_seen_code(lines: DataFrame, column: str, code: str) -> DataFrame:
     """``lines`` with ``code``: 0, 1, ... for the values of ``column`` in order of their first position."""
     firsts = lines.groupBy(column).agg(F.min("position").alias("_first"))
     codes = firsts.select(F.col(column).alias("_value"), (F.row_number().over(Window.orderBy("_first")) - 1).alias(code))
-    return lookup_join(lines, codes, lines[column].eqNullSafe(codes["_value"])).drop("_value")
+    return lookup_join(lines, codes, F.col(column).eqNullSafe(F.col("_value"))).drop("_value")

@@ -7,12 +7,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.config import PanelSpec
 from panelcast.functions.columns import clip_round, month_index
 from panelcast.functions.metrics import forecast_score, group_nrmse
 from panelcast.operators import boosting
 from panelcast.operators.encoding import first_seen_codes, string_sorted_codes
 from panelcast.operators.history import latest_lines, sales_history, split_valid
-from panelcast.operators.lags import add_lags, assert_unique_series_months, calendar_lag
+from panelcast.operators.lags import add_lags, calendar_lag, write_lags
 from panelcast.operators.panel import attach_covariates, backfill_body_type, unique_key_values
 from panelcast.operators.split import add_split_flags
 from panelcast.plans.forecast import apply_forecasts
@@ -50,11 +51,13 @@ def test_series_are_their_key_columns(spark):
     assert got[(100, "A", 100)] is None
 
 
-def test_duplicate_valued_series_month_is_rejected(spark):
-    p = lag_panel(spark, [(1, "A", 3, 5), (1, "A", 3, 6), (1, "A", 4, None), (1, "A", 4, None)])
-    with pytest.raises(ValueError, match="more than one"):
-        assert_unique_series_months(p, ["label"])
-    assert_unique_series_months(p.where("mt = 4"), ["label"])
+def test_lag_job_counts_clashing_series_months(spark, scratch_dir):
+    spec = PanelSpec(lags=(("label", 2),))
+    p = lag_panel(spark, [(1, "A", 3, 5), (1, "A", 3, 6), (1, "A", 3, None), (1, "A", 4, None), (1, "A", 4, None)])
+    with pytest.raises(ValueError, match="^2 labelled rows"):
+        write_lags(p, f"{scratch_dir}/clashing", spec)
+    found = write_lags(p.where("label IS NULL OR label = 5"), f"{scratch_dir}/lags", spec)
+    assert sorted((r.mt, r.shift_label_1 or 0) for r in found.collect()) == [(3, 0), (3, 0), (4, 5), (4, 5)]
 
 
 def test_latest_valid_line_wins(spark):
