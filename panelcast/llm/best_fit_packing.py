@@ -21,7 +21,6 @@ table gives no pieces. Extra columns are ignored, whatever their names.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd

@@ -98,10 +98,10 @@ def numbered_turns(turns: DataFrame) -> DataFrame:
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = given.withColumn("depth", F.row_number().over(in_order) - 1).withColumns({
         "digest": F.xxhash64("depth", "role", "text"), "check": F.xxhash64("text", "depth", "role")})
+    name = F.concat_ws("-", "depth", *[F.bit_xor(c).over(so_far) for c in ("digest", "check")])
     return rows.select(
         "conv_id", F.coalesce(F.concat(F.lit("c"), F.col("conv_id").cast("string")), F.lit("")).alias("talk"), "depth",
-        "digest", F.concat_ws("-", "depth", F.bit_xor("digest").over(so_far), F.bit_xor("check").over(so_far)).alias("node"),
-        "role", "text")
+        "digest", name.alias("node"), "role", "text")
 
 
 def node_owners(rows: DataFrame) -> DataFrame:
@@ -178,7 +178,8 @@ def format_chats(turns: DataFrame, vocabulary: str) -> ChatTrees:
                       placed.select("node", "owner", "start", "n_tokens"), ["node"], by="talk")
     paths = (steps.repartition("walker").sortWithinPartitions("walker", "depth")
              .select("node", "owner", "walker", "start", "n_tokens").mapInArrow(_walk, _RANGES))
-    out = placed.join(paths, "node").select("node", "start", "position", "attends", "loss_start", "loss_tokens", "token_ids")
+    out = placed.join(paths, "node").select("node", "start", "position", "attends", "loss_start", "loss_tokens",
+                                            "token_ids")
     return ChatTrees(stored(out, "chat_trees"), rows.select("conv_id", "depth", "node"))
 
 

@@ -97,7 +97,7 @@ def all_prefixes(rows: DataFrame, **totals: str) -> DataFrame:
     name = {p: F.col(f"above_{p}").bitwiseXOR(_xor(turns, p)) for p in "ab"}
     last = {p: F.coalesce(own[p], F.lit(0)) for p in ("a", "b", "bytes")}
     return grouped.where(real).select(
-        (F.col("block") * BLOCK + F.col("level")).cast("long").alias("depth"), name["a"].alias("a"), name["b"].alias("b"),
+        (F.col("block") * BLOCK + F.col("level")).cast("long").alias("depth"), *[name[p].alias(p) for p in "ab"],
         *[name[p].bitwiseXOR(last[p]).alias(f"parent_{p}") for p in "ab"],
         (F.col("bytes_above") + _bytes(turns) - last["bytes"]).alias("before"), *totals)
 
@@ -154,14 +154,17 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     known = nodes.join(children, _NODE, "left").groupBy("conv_id").agg(
         F.min(F.struct("depth", "before"))["before"].alias("shared"),
         F.count_if(F.col("n_children").isNull()).alias("leaves"))
-    whole = rows.groupBy("conv_id").agg(F.max(F.col("bytes_above") + _bytes(F.array_compact(F.array(*_TURNS)))).alias("all"))
+    so_far = F.col("bytes_above") + _bytes(F.array_compact(F.array(*_TURNS)))
+    whole = rows.groupBy("conv_id").agg(F.max(so_far).alias("all"))
     told = whole.join(known, "conv_id", "left").select(
-        "conv_id", F.coalesce("shared", "all").alias("shared"), F.coalesce("leaves", F.lit(0).cast("long")).alias("leaves"))
+        "conv_id", F.coalesce("shared", "all").alias("shared"), F.coalesce("leaves", F.lit(0)).alias("leaves"))
     totals = all_prefixes(rows.join(told, "conv_id"), first="min(struct(conv_id, shared))", n_convs="count(*)",
                           n_leaves="sum(leaves)", shared="sum(shared)")
+    # What the others share with smaller conversations, without the turns above the node.
+    saved = F.col("shared") - F.col("first.shared") - (F.col("n_convs") - 1) * F.col("before")
     out = stored(totals.join(children, _NODE, "left").join(ends(rows), _NODE, "left").select(
-        *_NODE, "parent_a", "parent_b", "first.conv_id", "n_convs", F.coalesce("n_children", F.lit(0)).alias("n_children"),
-        "n_leaves", (F.col("shared") - F.col("first.shared") - (F.col("n_convs") - 1) * F.col("before")).alias("saved_bytes"),
+        *_NODE, "parent_a", "parent_b", "first.conv_id", "n_convs",
+        F.coalesce("n_children", F.lit(0)).alias("n_children"), "n_leaves", saved.alias("saved_bytes"),
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")), "trie_totals")
 
     # A parent's row is dealt to parts, so a node with very many children is no single task.

@@ -139,7 +139,8 @@ def judge_documents(docs: DataFrame, limits: QualityLimits = QualityLimits(),
 def keep_good_documents(docs: DataFrame, limits: QualityLimits = QualityLimits(),
                         boilerplate: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs`` that pass, unchanged."""
-    bad = (judge_documents(docs, limits, boilerplate).where(~F.col("kept")).select("doc_id", "text_hash").distinct().alias("bad"))
+    judged = judge_documents(docs, limits, boilerplate)
+    bad = judged.where(~F.col("kept")).select("doc_id", "text_hash").distinct().alias("bad")
     same = (F.col("d.doc_id").eqNullSafe(F.col("bad.doc_id"))
             & (F.xxhash64(whole(F.col("d.text"))) == F.col("bad.text_hash")))
     return docs.alias("d").join(bad, same, "left_anti")

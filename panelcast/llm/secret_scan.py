@@ -46,7 +46,8 @@ class SecretRule:
 
 ASSIGN = SecretRule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
                     r"([A-Za-z0-9+/_.=-]+)", group=2, min_chars=12)
-# Repeated character classes are matched without recursion, so no text is too long. A run is long enough exactly when its first possible start is.
+# Repeated character classes are matched without recursion, so no text is too long.
+# Greedy runs: a run is long enough exactly when its first possible start is.
 ACCESS = SecretRule("access", "AKIA[A-Z0-9]{14,}")
 HEX = SecretRule("hex", "[0-9a-f]{16,}")
 PRIVATE_KEY = SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----")

@@ -26,7 +26,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +38,18 @@ LETTERS = "etnihaosrcdulgmpbfvwykxjqz"
 #: Accented letters share the remaining groups.
 GROUPS = len(LETTERS) + 6
 SUBTRIE_WORDS = 8_000
-#: Words that a task counts before it hands them on, candidates it gathers before it verifies them, cells compared at once.
+#: A task hands on counted words, verifies candidates and compares letters in portions of these sizes.
 HELD_WORDS, HELD_PAIRS, BLOCK_CELLS = 200_000, 200_000, 1 << 19
 
 _GROUP_OF = np.array([LETTERS.index(chr(c)) if chr(c) in LETTERS else len(LETTERS) + c % 6 for c in range(256)])
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts, so that few texts are Python objects at a time."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def word_counts(docs: DataFrame, min_chars: int = 6, min_count: int = 5) -> DataFrame:
     """(word, n): runs of Latin letters, with A-Z in lower case, and how often they occur in all texts."""
     run = re.compile(f"[a-zÀ-ÿ]{{{min_chars},}}")
@@ -55,7 +60,7 @@ def word_counts(docs: DataFrame, min_chars: int = 6, min_count: int = 5) -> Data
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
-        for batch in batches:
+        for batch in in_slices(batches):
             for text in batch.column("text").to_pylist():
                 # Lower-casing bytes leaves all but A-Z as they are.
                 counts.update(run.findall(text.encode().lower().decode()))
@@ -145,10 +150,10 @@ def search_trie(trie: np.ndarray, seekers: np.ndarray, rank: np.ndarray, block:
         yield np.concatenate(found, axis=1)
 
 
-def near_in_subtrie(group: pd.DataFrame) -> pd.DataFrame:
+def near_in_subtrie(group: pa.Table) -> pa.Table:
     """Near pairs (a, b) of the words that live in a subtrie, and of these with its visitors."""
-    words = group["word"].tolist()
-    counts, lives = letter_counts(words), group["lives"].to_numpy()
+    words = group.column("word").to_pylist()
+    counts, lives = letter_counts(words), np.array(group.column("lives").to_pylist(), bool)
     order = np.lexsort(counts.T[::-1])
     trie, guests = order[lives[order]], np.flatnonzero(~lives)
     seekers = np.concatenate([trie, guests])
@@ -157,12 +162,13 @@ def near_in_subtrie(group: pd.DataFrame) -> pd.DataFrame:
     for i, j in search_trie(counts[trie], counts[seekers], rank):
         found = np.stack([seekers[i], trie[j]])
         pairs.append(found[:, one_edit_apart(words, *found)])
-    a, b = np.array(words, object)[np.concatenate(pairs, axis=1)]
-    return pd.DataFrame({"a": a, "b": b})
+    a, b = np.concatenate(pairs, axis=1)
+    named = group.column("word").combine_chunks().cast(pa.string())
+    return pa.table({"a": named.take(pa.array(a)), "b": named.take(pa.array(b))})
 
 
 def _reach(levels: int) -> np.ndarray:
-    """Differences over the first ``levels`` counts that the budget pays for, none first, then those led by a surplus."""
+    """What the budget can change in the first ``levels`` counts: nothing, then changes that begin with a surplus."""
     one = np.eye(levels, dtype="i2")
     steps = [np.zeros(levels, "i2")]
     for up in range(levels):
@@ -174,26 +180,31 @@ def _visits(levels: int):
     """Each word in the subtrie where it lives and in those that it can reach, named by their first counts."""
     steps = _reach(levels)
 
-    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = letter_counts(batch["word"].tolist())[:, :levels]
+            counts = letter_counts(batch.column("word").to_pylist())[:, :levels]
             for number, step in enumerate(steps):
                 there = counts + step
-                real = ((there >= 0) & (there <= 255)).all(axis=1)
-                yield pd.DataFrame({"word": batch["word"][real], "lives": number == 0,
-                                    "subtrie": [row.tobytes() for row in there[real].astype("u1")]})
+                real = np.flatnonzero(((there >= 0) & (there <= 255)).all(axis=1))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("word").take(pa.array(real)), pa.array(np.full(len(real), number == 0)),
+                     _paths(there[real])], ["word", "lives", "subtrie"])
 
     return visit
 
 
-def _with_path(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _paths(counts: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in counts.astype("u1")], pa.binary())
+
+
+def _with_path(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.assign(path=[row.tobytes() for row in letter_counts(batch["word"].tolist()).astype("u1")])
+        yield pa.RecordBatch.from_arrays([_paths(letter_counts(batch.column("word").to_pylist()))], ["path"])
 
 
 def _cut_level(words: DataFrame, most: int) -> int:
     """The first level of the trie where no subtrie holds more than ``most`` words."""
-    paths = checkpointed(words.select("word").mapInPandas(_with_path, "word string, path binary").select("path"))
+    paths = checkpointed(words.select("word").mapInArrow(_with_path, "path binary"))
     for level in range(GROUPS):
         largest = paths.groupBy(F.substring("path", 1, level)).count().agg(F.max("count")).first()[0]
         if (largest or 0) <= most:
@@ -203,9 +214,9 @@ def _cut_level(words: DataFrame, most: int) -> int:
 
 def near_words(words: DataFrame, subtrie_words: int = SUBTRIE_WORDS) -> DataFrame:
     """Pairs (a, b) of the different words in ``words`` that are one edit apart, each pair once."""
-    visits = words.select("word").mapInPandas(_visits(_cut_level(words, subtrie_words)),
-                                              "word string, lives boolean, subtrie binary")
-    return visits.groupBy("subtrie").applyInPandas(near_in_subtrie, "a string, b string")
+    visits = words.select("word").mapInArrow(_visits(_cut_level(words, subtrie_words)),
+                                             "word string, lives boolean, subtrie binary")
+    return visits.groupBy("subtrie").applyInArrow(near_in_subtrie, "a string, b string")
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:
@@ -225,7 +236,8 @@ def group_variants(words: DataFrame, ratio: int = 5, subtrie_words: int = SUBTRI
     pairs = stored(near_words(words, subtrie_words), "near_words")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     best = (both.join(words.select(F.col("word").alias("b"), F.col("n").alias("near_n")), "b")
-            .groupBy("a").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("minus_n"), "b")).alias("best"))
+            .groupBy("a").agg(F.count("*").alias("n_near"),
+                              F.min(F.struct((-F.col("near_n")).alias("minus_n"), "b")).alias("best"))
             .select(F.col("a").alias("word"), "n_near", F.col("best.b").alias("form"),
                     "best.minus_n"))
     judged = words.join(best, "word", "left")

@@ -60,7 +60,7 @@ def test_exact_dedup_of_nothing(spark):
     assert found_duplicates(corpus.empty(spark)) == []
 
 
-# ---- spelling variants ------------------------------------------------------------------------------------------------
+# ---- spelling variants
 
 def one_edit(a: str, b: str) -> bool:
     if len(a) == len(b):
@@ -107,7 +107,8 @@ def test_search_finds_each_pair_once():
     counts = spelling_variants.letter_counts(words)
     order = np.lexsort(counts.T[::-1])
     named = [words[i] for i in order]
-    pairs = np.concatenate([*spelling_variants.search_trie(counts[order], counts[order], np.arange(len(words)), block=8)], axis=1)
+    ordered = counts[order]
+    pairs = np.concatenate([*spelling_variants.search_trie(ordered, ordered, np.arange(len(words)), block=8)], axis=1)
     near = pairs[:, spelling_variants.one_edit_apart(named, *pairs)]
     found = Counter(frozenset((named[i], named[j])) for i, j in near.T)
     assert found == Counter(frozenset((a, b)) for a in words for b in words if a < b and one_edit(a, b))
@@ -125,7 +126,7 @@ def test_variants_of_nothing(spark):
     assert spelling_variants.spelling_variants(corpus.empty(spark)).count() == 0
 
 
-# ---- prefix trie ------------------------------------------------------------------------------------------------------
+# ---- prefix trie
 
 def expected_trie(talks: dict[int, list[tuple[str, str]]]) -> set[tuple]:
     members = defaultdict(list)
@@ -158,7 +159,8 @@ def test_trie_matches_listing_all_prefixes(spark):
     turn = lambda: (rng.choice(["user", "assistant"]), rng.choice(["", "a", "ü", "<b>"]))
     talks = {c: [turn() for _ in range(rng.randint(0, 4))] for c in range(-3, 120)}
     long = [turn() for _ in range(35)]
-    talks |= {200: long, 201: long, 202: [*long[:16], ("user", "other")], 203: long[:16], 204: long[:8], 9000: long[:17]}
+    talks |= {200: long, 201: long, 202: [*long[:16], ("user", "other")], 203: long[:16], 204: long[:8]}
+    talks |= {9000: long[:17]}
     assert found_trie(spark, talks) == expected_trie(talks)
 
 
@@ -168,7 +170,7 @@ def test_ends_of_a_common_conversation_are_listed_in_order(spark):
 
 
 def test_turns_are_ordered_with_nulls_first(spark):
-    rows = [(1, 2, "user", None), (1, None, None, "first"), (1, 1, "user", "b"), (1, 1, "user", "b"), (None, 1, "user", "x")]
+    rows = [(1, 2, "user", None), (1, None, None, "first"), *[(1, 1, "user", "b")] * 2, (None, 1, "user", "x")]
     found = prefix_trie.ordered_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     assert [(r.conv_id, [tuple(t) for t in r.turns]) for r in found.collect()] == [
         (1, [("", "first"), ("user", "b"), ("user", "b"), ("user", "")])]

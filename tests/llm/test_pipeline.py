@@ -7,7 +7,7 @@ import corpus_pipeline
 import numpy as np
 from pyspark.sql import functions as F
 
-from panelcast.llm import near_copies, quality_rules
+from panelcast.llm import near_copies
 
 MENU = "Home | News | About us"
 
