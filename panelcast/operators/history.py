@@ -52,7 +52,8 @@ def sales_history(sales: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
     repeated = (valid.groupBy(*keys).agg(F.max("line_no").alias("_last"), F.count("*").alias("_lines"))
                 .where(F.col("_lines") > 1).select(*[F.col(k).alias(f"_{k}") for k in keys], "_last"))
     superseded = [*[F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], F.col("line_no") < F.col("_last")]
-    return valid.join(repeated, superseded, "left_anti").withColumn("mt", month_index(spec.year_col, spec.month_col, spec.base_year))
+    current = valid.join(repeated, superseded, "left_anti")
+    return current.withColumn("mt", month_index(spec.year_col, spec.month_col, spec.base_year))
 
 
 def history_as_of(sales: DataFrame, as_of, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -30,7 +30,8 @@ class Split:
     def __init__(self, spark: SparkSession, data_dir: str, target: int, spec: PanelSpec):
         self.spark, self.target, self.spec = spark, target, spec
         self.bounds = role_bounds(target, spec)
-        self.log = StepLog(spark, job_dir(spark, "learner_choice", data_dir, feeds_signature(spark, data_dir), target, spec))
+        told = (data_dir, feeds_signature(spark, data_dir), target, spec)
+        self.log = StepLog(spark, job_dir(spark, "learner_choice", *told))
         first, last = self.bounds["train"][0], self.bounds["valid"][1]
         self.rows = stored_step(spark, self.log, "rows", lambda: feature_matrix(spark, data_dir, spec).where(
             F.col("id").isNull() & F.col("mt").between(first, last)))
@@ -58,9 +59,9 @@ def lag_logarithms(spec: PanelSpec = DEFAULT_SPEC) -> Column:
 
 def predict_gamma(train: DataFrame, rows: DataFrame, penalty: float = 0.001,
                   spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """``rows`` with ``pred`` of a gamma regression with log link, fitted on the rows of ``train`` with a positive label.
+    """``rows`` with ``pred`` of a gamma regression with log link.
 
-    Inputs are divided by their standard deviation, so that one penalty suits
+    It is fitted on the rows of ``train`` with a positive label. Inputs are divided by their standard deviation, so that one penalty suits
     all; those that never vary are left out. Steps end when no coefficient
     changes by more than 1e-9, which moves no prediction by a millionth.
     """

@@ -177,8 +177,8 @@ def search_lead_profile(spark: SparkSession, data_dir: str, max_lead: int = 12,
     leads = [F.struct(F.lit(k).alias("lead"), (F.col("searches") if k == 0 else calendar_lag("searches", k, spec))
                       .alias("searches")) for k in range(max_lead + 1)]
     first = spec.history_months - max_lead + 2
-    pairs = (changes.select("model", F.when(F.col("mt") >= first, F.col("sales")).alias("sales"), F.array(*leads).alias("leads"))
-             .select("model", "sales", F.inline("leads")))
+    sales = F.when(F.col("mt") >= first, F.col("sales")).alias("sales")
+    pairs = changes.select("model", sales, F.array(*leads).alias("leads")).select("model", "sales", F.inline("leads"))
     paired = F.col("sales").isNotNull() & F.col("searches").isNotNull()
     sales, searches = (F.when(paired, F.col(c)) for c in ("sales", "searches"))
     varies = (F.min(sales) < F.max(sales)) & (F.min(searches) < F.max(searches))

@@ -34,10 +34,11 @@ def _half_even(value: Column, by: Column) -> Column:
 
 
 def series_sums(history: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per series: the last quarter, the same quarter a year before, the last year, and each target's month a year ago."""
+    """Sales per series and target: last quarter, the same quarter a year before, last year, the month a year ago."""
     last = spec.history_months
     within = lambda low, high: F.sum(F.when(F.col("mt").between(low, high), F.col(spec.target_col)))
-    ago = [F.struct(F.lit(m).alias("mt"), F.coalesce(within(m - 12, m - 12), F.lit(0)).alias("year_ago")) for m in spec.targets]
+    ago = [F.struct(F.lit(m).alias("mt"), F.coalesce(within(m - 12, m - 12), F.lit(0)).alias("year_ago"))
+           for m in spec.targets]
     return history.groupBy(*spec.series_keys).agg(
         within(last - 2, last).alias("recent"), within(last - 14, last - 12).alias("recent_before"),
         within(last - 11, last).alias("own_year"), F.array(*ago).alias("ago")

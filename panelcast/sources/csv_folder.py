@@ -28,12 +28,13 @@ def read_in_order(spark: SparkSession, folder: str, schema: T.StructType, stored
     lines = spark.read.parquet(stored_at)
     files = lines.groupBy("_file").agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
     before = F.sum("_rows").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
-    starts = files.select("_file", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))  # a row per file
+    starts = files.select("_file", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
     return lines.join(starts, "_file").select((F.col("_row") + F.col("_shift")).alias("position"), *schema.fieldNames())
 
 
 def with_first_seen_code(lines: DataFrame, column: str, code: str) -> DataFrame:
     """``lines`` with ``code``: 0, 1, ... for the values of ``column`` in order of their first position."""
     firsts = lines.groupBy(column).agg(F.min("position").alias("_first"))
-    codes = firsts.select(F.col(column).alias("_value"), (F.row_number().over(Window.orderBy("_first")) - 1).alias(code))
+    place = F.row_number().over(Window.orderBy("_first"))  # one row per value
+    codes = firsts.select(F.col(column).alias("_value"), (place - 1).alias(code))
     return lookup_join(lines, codes, F.col(column).eqNullSafe(F.col("_value"))).drop("_value")
