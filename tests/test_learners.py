@@ -56,7 +56,8 @@ def _last_month_score(hist, month):
 
 def test_squared_preset_beats_last_month(spark, signal_dir):
     root, hist = signal_dir
-    run = ForecastRun(spark, root, boosting.SQUARED, parallel_fits=1)
+    # Each round shrinks what is left by a twentieth, so 60 rounds are enough to tell.
+    run = ForecastRun(spark, root, boosting.SQUARED.with_rounds(60), parallel_fits=1)
     rows = spark.read.parquet(run.valid_result(25)["path"])
     score = forecast_score(rows, "model", pred="pred_count", label="label").first()["score"]
     assert score > _last_month_score(hist, 21)
