@@ -182,5 +182,7 @@ def search_lead_profile(spark: SparkSession, data_dir: str, max_lead: int = 12,
     paired = F.col("sales").isNotNull() & F.col("searches").isNotNull()
     sales, searches = (F.when(paired, F.col(c)) for c in ("sales", "searches"))
     varies = (F.min(sales) < F.max(sales)) & (F.min(searches) < F.max(searches))
+    # Not ``corr``: it fails for changes that are all the same, before any condition on its result is looked at.
+    spread = F.stddev_pop(sales) * F.stddev_pop(searches)
     return pairs.groupBy("model", "lead").agg(
-        F.count(sales).alias("n_pairs"), F.when(varies, F.corr(sales, searches)).alias("correlation"))
+        F.count(sales).alias("n_pairs"), F.when(varies, F.covar_pop(sales, searches) / spread).alias("correlation"))

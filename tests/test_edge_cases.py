@@ -16,8 +16,9 @@ from panelcast.operators.history import latest_lines, sales_history, split_valid
 from panelcast.operators.lags import add_lags, calendar_lag, write_lags
 from panelcast.operators.panel import attach_covariates, backfill_body_type, unique_key_values
 from panelcast.operators.split import add_split_flags
+from panelcast.plans import reports
 from panelcast.plans.forecast import apply_forecasts
-from panelcast.sources.schemas import REPLIES, SALES, SEARCH
+from panelcast.sources.schemas import REPLIES, REQUESTS, SALES, SEARCH
 
 T0 = dt.datetime(2018, 1, 1)
 
@@ -198,3 +199,19 @@ def test_request_ids_must_be_present_and_unique(spark):
                 [(None, "P", 1, "A", 2018, 1)]):
         with pytest.raises(ValueError, match="repeated ids|null"):
             check_request_ids(spark.createDataFrame(bad, REQUESTS))
+
+
+def test_lead_profile_of_changes_that_are_all_the_same(spark, scratch_dir):
+    """Searches that rise by the same number each month tell nothing: no correlation, and no failure."""
+    months = [(y, m) for y in (2016, 2017) for m in range(1, 13)]
+    sales_rows(spark, [(i, 1, model, "SUV", y, m, i * i) for model in "AB" for i, (y, m) in enumerate(months)]
+               ).write.parquet(f"{scratch_dir}/monthly_sales.parquet")
+    found = {"A": lambda i: 5 * i, "B": lambda i: i * i}
+    spark.createDataFrame([("Prov", 1, model, y, m, told(i)) for model, told in found.items()
+                           for i, (y, m) in enumerate(months)], SEARCH).write.parquet(f"{scratch_dir}/search_volume.parquet")
+    spark.createDataFrame([], REPLIES).write.parquet(f"{scratch_dir}/user_replies.parquet")
+    spark.createDataFrame([], REQUESTS).write.parquet(f"{scratch_dir}/forecast_requests.parquet")
+    out = {(r.model, r.lead): r for r in reports.search_lead_profile(spark, scratch_dir).collect()}
+    assert len(out) == 26 and out["A", 0].n_pairs == out["B", 0].n_pairs == 11
+    assert all(out["A", lead].correlation is None for lead in range(13))
+    assert out["B", 0].correlation == pytest.approx(1.0)
