@@ -6,15 +6,20 @@ of the feeds and shared by all fits.
 
 from __future__ import annotations
 
+from functools import cached_property
+
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_SPEC, PanelSpec
 from panelcast.functions.columns import clip_round
 from panelcast.functions.metrics import forecast_score
 from panelcast.operators.features import feature_names
+from panelcast.operators.gamma import fit_gamma
+from panelcast.operators.series import predicted_rows
 from panelcast.operators.split import role_bounds
 from panelcast.plans.panel_jobs import feature_matrix
 from panelcast.plans.ridge_forecast import RidgeRun
@@ -32,9 +37,18 @@ class Split:
         self.bounds = role_bounds(target, spec)
         told = (data_dir, feeds_signature(spark, data_dir), target, spec)
         self.log = StepLog(spark, job_dir(spark, "learner_choice", *told))
+        self.data_dir = data_dir
+
+    def series(self) -> DataFrame:
+        """The history with a row per series, from which the learners take their inputs."""
+        return RidgeRun(self.spark, self.data_dir, self.spec).series()
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The same rows as they stand in the feature matrix."""
         first, last = self.bounds["train"][0], self.bounds["valid"][1]
-        self.rows = stored_step(spark, self.log, "rows", lambda: feature_matrix(spark, data_dir, spec).where(
-            F.col("id").isNull() & F.col("mt").between(first, last)))
+        return stored_step(self.spark, self.log, "rows", lambda: feature_matrix(
+            self.spark, self.data_dir, self.spec).where(F.col("id").isNull() & F.col("mt").between(first, last)))
 
     def part(self, role: str) -> DataFrame:
         return self.rows.where(F.col("mt").between(*self.bounds[role]))
@@ -49,43 +63,18 @@ class Split:
         return out
 
 
-def lag_logarithms(spec: PanelSpec = DEFAULT_SPEC) -> Column:
-    """ln(1 + lag) of each lag in ``features``, 0 where it is missing, then for each lag whether it is missing."""
-    lags = F.slice("features", 2, len(spec.lag_names()))  # the year comes first
-    missing = lambda lag: lag == spec.missing_fill
-    return F.concat(F.transform(lags, lambda lag: F.when(missing(lag), 0.0).otherwise(F.log1p(lag))),
-                    F.transform(lags, lambda lag: missing(lag).cast("double")))
-
-
-def predict_gamma(train: DataFrame, rows: DataFrame, penalty: float = 0.001,
-                  spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """``rows`` with ``pred`` of a gamma regression with log link.
-
-    It is fitted on the rows of ``train`` with a positive label. Inputs are divided by their standard deviation, so that one penalty suits
-    all; those that never vary are left out. Steps end when no coefficient
-    changes by more than 1e-9, which moves no prediction by a millionth.
-    """
-    size = 2 * len(spec.lag_names())
-    train = train.where("label > 0").withColumn("inputs", lag_logarithms(spec))
-    told = train.agg(*[F.stddev_pop(F.get("inputs", F.lit(i))) for i in range(size)]).first()
-    used = [(i, scale) for i, scale in enumerate(told) if scale]
-    if not used:
-        mean = train.agg(F.avg("label")).first()[0]
-        return rows.withColumn("pred", F.lit(mean).cast("double"))
-    scaled = lambda df: df.withColumn("scaled", array_to_vector(F.array(*[
-        F.get("inputs", F.lit(i)) / scale for i, scale in used])))
-    # The learner halves the deviance and the penalty alike.
-    model = GeneralizedLinearRegression(
-        family="gamma", link="log", featuresCol="scaled", predictionCol="pred", regParam=2 * penalty, maxIter=200,
-        tol=1e-9).fit(scaled(train))
-    return model.transform(scaled(rows.withColumn("inputs", lag_logarithms(spec))))
-
-
 def gamma_regression_fit(spark: SparkSession, data_dir: str, target: int = DEFAULT_SPEC.targets[0],
                          spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The validation month predicted by a gamma regression: always positive, errors in proportion to sales."""
     split = Split(spark, data_dir, target, spec)
-    return split.fit("gamma", lambda: predict_gamma(split.part("train"), split.part("valid"), spec=spec))
+
+    def predict() -> DataFrame:
+        first, last = split.bounds["train"]
+        model = fit_gamma(split.series(), range(first, last + 1), spec=spec)
+        unknown = lambda block, mt: np.full(block.size, np.nan)
+        return predicted_rows(split.series(), split.bounds["valid"][0], model.predict if model else unknown, spec)
+
+    return split.fit("gamma", predict)
 
 
 def forest_fit(spark: SparkSession, data_dir: str, target: int = DEFAULT_SPEC.targets[0], trees: int = 50,
