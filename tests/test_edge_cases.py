@@ -17,6 +17,7 @@ from panelcast.operators.lags import add_lags, calendar_lag, write_lags
 from panelcast.operators.panel import attach_covariates, backfill_body_type, unique_key_values
 from panelcast.operators.split import add_split_flags
 from panelcast.plans import reports
+from panelcast.plans.common import Inputs
 from panelcast.plans.forecast import apply_forecasts
 from panelcast.sources.schemas import REPLIES, REQUESTS, SALES, SEARCH
 
@@ -215,3 +216,10 @@ def test_lead_profile_of_changes_that_are_all_the_same(spark, scratch_dir):
     assert len(out) == 26 and out["A", 0].n_pairs == out["B", 0].n_pairs == 11
     assert all(out["A", lead].correlation is None for lead in range(13))
     assert out["B", 0].correlation == pytest.approx(1.0)
+
+
+def test_lags_of_the_joined_panel_exchange_each_feed_once(spark, data_root, capsys):
+    """Latest lines, searches and lags all meet within a series, so no row travels twice."""
+    add_lags(Inputs(spark, str(data_root / "sf0.001")).joined).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 3, plan
