@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_SPEC, PanelSpec
 from panelcast.functions.columns import delay_days, month_index, valid_sales_line
+from panelcast.operators.dealing import PART
 from panelcast.operators.lags import calendar_lag
 
 
@@ -68,7 +69,7 @@ def year_over_year(history: DataFrame, year: int, spec: PanelSpec = DEFAULT_SPEC
     """Rows of ``year`` with the same series' value 12 months earlier and the growth ratio."""
     with_prev = history.select(
         *spec.series_keys, spec.year_col, spec.month_col, spec.target_col,
-        calendar_lag(spec.target_col, 12, spec).alias("prev_volume"))
+        calendar_lag(spec.target_col, 12, spec, dealt=PART in history.columns).alias("prev_volume"))
     return with_prev.where(F.col(spec.year_col) == year).select(
         *spec.series_keys, spec.month_col, spec.target_col, "prev_volume",
         F.when(F.col("prev_volume") != 0,

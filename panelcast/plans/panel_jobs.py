@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_SPEC, PanelSpec
 from panelcast.functions.columns import valid_sales_line
+from panelcast.operators.dealing import PART
 from panelcast.operators.encoding import (
     category_cardinality as cardinality_of,
     first_seen_codes,
@@ -107,7 +108,7 @@ def calendar_lag(spark: SparkSession, data_dir: str, column: str = "label", k: i
     inp = Inputs(spark, data_dir, spec)
     p = inp.joined if column not in inp.panel.columns else inp.panel
     return p.select("id", "adcode", "model", "mt", "label",
-                    lag_expr(column, k, spec).cast("long").alias("lag_value"))
+                    lag_expr(column, k, spec, dealt=True).cast("long").alias("lag_value"))
 
 
 def lag_table(inp: Inputs) -> DataFrame:
@@ -118,7 +119,7 @@ def lag_table(inp: Inputs) -> DataFrame:
 def lag_feature_table(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The 36 calendar lag features of every panel row, in one window pass, stored as a table."""
     inp = Inputs(spark, data_dir, spec)
-    keep = ["id", "adcode", "model", "mt", *[c for c, _ in spec.lags]]
+    keep = ["id", PART, "adcode", "model", "mt", *[c for c, _ in spec.lags]]
     lags = write_lags(inp.joined.select(*keep), new_run_dir(job_dir(spark, "lag_feature_table", data_dir)), spec)
     return lags.select("id", "adcode", "model", "mt",
                        *[F.col(c).cast("long").alias(c) for c in spec.lag_names()])

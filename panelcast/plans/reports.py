@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from panelcast.config import DEFAULT_SPEC, PanelSpec
 from panelcast.functions.columns import valid_sales_line
 from panelcast.operators import profiles
+from panelcast.operators.dealing import PART
 from panelcast.operators.history import history_as_of as known_history
 from panelcast.operators.history import series_month_conflicts as month_conflicts
+from panelcast.operators.joins import stored_lookup
 from panelcast.operators.lags import add_lags, calendar_lag
 from panelcast.operators.panel import attach_covariates
 from panelcast.plans.common import Inputs
@@ -148,7 +150,8 @@ def horizon_feature_drift(spark: SparkSession, data_dir: str, spec: PanelSpec =
     stats = lags.groupBy(part.alias("part")).agg(*[
         F.struct((1 - F.count(c) / F.count(F.lit(1))).alias("null_share"), F.avg(c).alias("mean")).alias(c)
         for c in spec.lag_names()]).where(F.col("part").isNotNull())
-    told = stats.unpivot("part", spec.lag_names(), "feature", "told").cache()
+    stats = stored_lookup(stats)  # a few rows, read twice below
+    told = stats.unpivot("part", spec.lag_names(), "feature", "told")
     fit = (told.where(F.col("part") == 0)
            .select("feature", F.col("told").alias("fit"), F.explode(F.array(*map(F.lit, spec.targets))).alias("target")))
     own = told.select("feature", F.col("part").alias("target"), F.col("told").alias("own"))
@@ -170,11 +173,11 @@ def search_lead_profile(spark: SparkSession, data_dir: str, max_lead: int = 12,
     """
     inp = Inputs(spark, data_dir, spec)
     rows = attach_covariates(inp.history, inp.feeds.search, inp.feeds.replies).select(
-        *spec.series_keys, "mt", spec.target_col, "popularity")
-    changes = rows.select(*spec.series_keys, "mt", *[
-        (F.col(c) - calendar_lag(c, 1, spec)).cast("double").alias(name)
+        PART, *spec.series_keys, "mt", spec.target_col, "popularity")
+    changes = rows.select(PART, *spec.series_keys, "mt", *[
+        (F.col(c) - calendar_lag(c, 1, spec, dealt=True)).cast("double").alias(name)
         for c, name in ((spec.target_col, "sales"), ("popularity", "searches"))])
-    leads = [F.struct(F.lit(k).alias("lead"), (F.col("searches") if k == 0 else calendar_lag("searches", k, spec))
+    leads = [F.struct(F.lit(k).alias("lead"), (F.col("searches") if k == 0 else calendar_lag("searches", k, spec, dealt=True))
                       .alias("searches")) for k in range(max_lead + 1)]
     first = spec.history_months - max_lead + 2
     sales = F.when(F.col("mt") >= first, F.col("sales")).alias("sales")

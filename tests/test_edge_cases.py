@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.config import PanelSpec
 from panelcast.functions.columns import clip_round, month_index
 from panelcast.functions.metrics import forecast_score, group_nrmse
-from panelcast.operators import boosting
+from panelcast.operators import boosting, dealing
 from panelcast.operators.encoding import first_seen_codes, string_sorted_codes
 from panelcast.operators.history import latest_lines, sales_history, split_valid
 from panelcast.operators.lags import add_lags, calendar_lag, write_lags
@@ -223,3 +223,21 @@ def test_lags_of_the_joined_panel_exchange_each_feed_once(spark, data_root, caps
     add_lags(Inputs(spark, str(data_root / "sf0.001")).joined).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 3, plan
+
+
+def test_lookups_too_large_to_broadcast_travel_to_the_panel(spark, data_root, capsys, monkeypatch):
+    """With many car models the lookups are exchanged, each once, and the panel still is not."""
+    inputs = Inputs(spark, str(data_root / "sf0.001"))
+    expected = add_lags(inputs.feature_panel)
+    monkeypatch.setattr(dealing, "BROADCAST_ROWS", 0)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        got = add_lags(Inputs(spark, str(data_root / "sf0.001")).feature_panel)
+        got.explain()
+        assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
+    finally:
+        spark.conf.set(threshold, before)
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 3 + 2, plan
