@@ -35,14 +35,15 @@ def append_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
     df.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Replace, in the table at ``path``, exactly the partitions that ``df`` has rows for.
+def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...],
+                         **options: str) -> None:
+    """Replace, in the table at ``path``, exactly the partitions that ``df`` has rows for; ``options`` go to the writer.
 
     For results that can be derived again: a crash while partitions are being
     exchanged leaves them to the next run. ``df`` must not read from ``path``.
     """
     # Per-write option, so concurrent jobs of one session do not interfere.
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
      .partitionBy(*partition_by).parquet(path))
 
 

@@ -23,7 +23,7 @@ from panelcast.operators.features import feature_array, feature_names
 from panelcast.operators.group_lags import add_group_lags
 from panelcast.operators.lags import add_lags, write_lags, calendar_lag as lag_expr
 from panelcast.operators.panel import attach_covariates
-from panelcast.operators.split import add_split_flags, role_bounds
+from panelcast.operators.split import add_split_flags, role_bounds, role_filter
 from panelcast.operators.upsert import overwrite_partitions
 from panelcast.plans.common import Inputs
 from panelcast.sources.csv_io import read_csv, write_csv
@@ -193,27 +193,31 @@ def write_feature_sets(features: DataFrame, path: str, targets: tuple[int, ...],
                        spec: PanelSpec = DEFAULT_SPEC) -> None:
     """Write every (target, role) feature set under its own ``target=/role=`` partition.
 
-    A row belongs to several sets (a training month is also a refit month),
-    so memberships are exploded and written in one job. Writing a target
-    again replaces its partitions whole and leaves the others as they are.
+    A row belongs to several sets (a training month is also a refit month). The
+    refit and test sets of the last target hold every row that any set needs, so
+    they are written first and the others are filtered from them: no copies of a
+    row are made in memory, sorted or exchanged. Writing a target again replaces
+    its partitions whole and leaves the others as they are.
     """
-    members = []
+    last = max(targets)
+    role = F.when(role_filter(last, "refit", spec), "refit").when(role_filter(last, "test", spec), "test")
+    widest = features.select("*", F.lit(last).alias("target"), role.alias("role")).where(F.col("role").isNotNull())
+    overwrite_partitions(widest, path, ("target", "role"), compression="zstd")
+    stored = features.sparkSession.read.schema(widest.schema).parquet(path).where(
+        (F.col("target") == last) & F.col("role").isin("refit", "test")).drop("target", "role")
     for m in targets:
-        for role, (lo, hi) in role_bounds(m, spec).items():
-            members.append(F.when(F.col("mt").between(lo, hi),
-                                  F.struct(F.lit(m).alias("target"), F.lit(role).alias("role"))))
-    exploded = (features.withColumn("_set", F.explode(F.filter(F.array(*members), lambda x: x.isNotNull())))
-                .select("*", "_set.target", "_set.role").drop("_set"))
-    overwrite_partitions(exploded, path, ("target", "role"))
+        for role in role_bounds(m, spec):
+            if (m, role) not in ((last, "refit"), (last, "test")):
+                stored.where(role_filter(m, role, spec)).write.mode("overwrite").option("compression", "zstd").parquet(
+                    f"{path}/target={m}/role={role}")
 
 
 def feature_set_export(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Store train, validation, refit and test feature sets of every target month; summarise them."""
     inp = Inputs(spark, data_dir, spec)
-    lags = lag_table(inp)
     cols = ["id", "mt", "label", *EXPORT_FEATURES, *spec.lag_names()]
     path = new_run_dir(job_dir(spark, "feature_set_export", data_dir))
-    write_feature_sets(lags.select(*cols), path, spec.targets, spec)
+    write_feature_sets(lag_table(inp).select(*cols), path, spec.targets, spec)
     stored = spark.read.parquet(path)
     return stored.groupBy(F.col("target").cast("int").alias("target"), "role").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("label").alias("n_labelled"))

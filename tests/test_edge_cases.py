@@ -15,8 +15,9 @@ from panelcast.operators.encoding import first_seen_codes, string_sorted_codes
 from panelcast.operators.history import latest_lines, sales_history, split_valid
 from panelcast.operators.lags import add_lags, calendar_lag, write_lags
 from panelcast.operators.panel import attach_covariates, backfill_body_type, unique_key_values
-from panelcast.operators.split import add_split_flags
-from panelcast.plans import reports
+from panelcast.operators.split import add_split_flags, role_bounds
+from panelcast.operators.upsert import overwrite_partitions
+from panelcast.plans import panel_jobs, reports
 from panelcast.plans.common import Inputs
 from panelcast.plans.forecast import apply_forecasts
 from panelcast.sources.schemas import REPLIES, REQUESTS, SALES, SEARCH
@@ -241,3 +242,17 @@ def test_lookups_too_large_to_broadcast_travel_to_the_panel(spark, data_root, ca
         spark.conf.set(threshold, before)
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 3 + 2, plan
+
+
+def test_feature_sets_are_written_without_copying_rows(spark, scratch_dir, monkeypatch):
+    """Only one copy of each row is dealt to partitions; every set holds the months of its role, also when rewritten."""
+    rows = spark.createDataFrame([(mt, float(mt)) for mt in range(1, 29)], "mt int, label double")
+    dealt = []
+    monkeypatch.setattr(panel_jobs, "overwrite_partitions",
+                        lambda df, *to, **kw: (dealt.append(df.count()), overwrite_partitions(df, *to, **kw)))
+    for _ in range(2):
+        panel_jobs.write_feature_sets(rows, f"{scratch_dir}/sets", (25, 28))
+    assert dealt == [16, 16]
+    found = spark.read.parquet(f"{scratch_dir}/sets").groupBy("target", "role").agg(F.sort_array(F.collect_list("mt")))
+    assert {(r[0], r[1]): r[2] for r in found.collect()} == {
+        (m, role): list(range(lo, hi + 1)) for m in (25, 28) for role, (lo, hi) in role_bounds(m).items()}
