@@ -20,7 +20,7 @@ from panelcast.operators.history import SALES_COLUMNS, split_valid
 from panelcast.operators.upsert import arrival_batches, merge_lines, read_history_table
 from panelcast.plans.common import Inputs
 from panelcast.sources.csv_folder import read_in_order, with_first_seen_code
-from panelcast.sources.csv_io import read_csv, write_csv
+from panelcast.sources.csv_io import missing_rows, read_csv, write_csv
 from panelcast.sources.schemas import REPLIES, REQUESTS, SALES, SEARCH
 from panelcast.sources.store import job_dir, new_run_dir
 
@@ -182,10 +182,7 @@ def csv_roundtrip(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_
                              ("forecast_requests", f.requests, REQUESTS)]:
         path = f"{run}/{name}"
         write_csv(df, path)
-        back = read_csv(spark, path, schema)
-        n_written, n_read = df.count(), back.count()
-        missing = df.exceptAll(back).count()
-        parts.append((name, n_written, n_read, missing))
+        parts.append((name, *missing_rows(df, read_csv(spark, path, schema))))
     return spark.createDataFrame(parts, "table_name string, n_written long, n_read long, n_mismatched long")
 
 
