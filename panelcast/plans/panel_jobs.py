@@ -22,7 +22,6 @@ from panelcast.operators.encoding import (
 from panelcast.operators.features import feature_array, feature_names
 from panelcast.operators.group_lags import add_group_lags
 from panelcast.operators.lags import add_lags, write_lags, calendar_lag as lag_expr
-from panelcast.operators.panel import attach_covariates
 from panelcast.operators.split import add_split_flags, role_bounds, role_filter
 from panelcast.operators.upsert import overwrite_partitions
 from panelcast.plans.common import Inputs
@@ -58,7 +57,7 @@ def history_horizon_union(spark: SparkSession, data_dir: str,
 def covariate_join(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Each history row with its search popularity and its car model's discussion counts."""
     inp = Inputs(spark, data_dir, spec)
-    out = attach_covariates(inp.history, inp.feeds.search, inp.feeds.replies)
+    out = inp.joined_history
     return out.select("line_no", "adcode", "model", "regYear", "regMonth", "salesVolume",
                       "popularity", "carCommentVolum", "newsReplyVolum",
                       "has_search", "has_replies")

@@ -13,7 +13,6 @@ from panelcast.operators.history import history_as_of as known_history
 from panelcast.operators.history import series_month_conflicts as month_conflicts
 from panelcast.operators.joins import stored_lookup
 from panelcast.operators.lags import add_lags, calendar_lag
-from panelcast.operators.panel import attach_covariates
 from panelcast.plans.common import Inputs
 
 
@@ -31,7 +30,7 @@ def panel_completeness(spark: SparkSession, data_dir: str, spec: PanelSpec = DEF
 def covariate_coverage(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Per history month: sales rows and the shares matched to popularity, comments and replies."""
     inp = Inputs(spark, data_dir, spec)
-    joined = attach_covariates(inp.history, inp.feeds.search, inp.feeds.replies)
+    joined = inp.joined_history
     return profiles.covariate_coverage(joined)
 
 
@@ -172,7 +171,7 @@ def search_lead_profile(spark: SparkSession, data_dir: str, max_lead: int = 12,
     All leads come from one window pass and one aggregation.
     """
     inp = Inputs(spark, data_dir, spec)
-    rows = attach_covariates(inp.history, inp.feeds.search, inp.feeds.replies).select(
+    rows = inp.joined_history.select(
         PART, *spec.series_keys, "mt", spec.target_col, "popularity")
     changes = rows.select(PART, *spec.series_keys, "mt", *[
         (F.col(c) - calendar_lag(c, 1, spec, dealt=True)).cast("double").alias(name)

@@ -224,6 +224,7 @@ def test_lags_of_the_joined_panel_exchange_each_feed_once(spark, data_root, caps
     add_lags(Inputs(spark, str(data_root / "sf0.001")).joined).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 3, plan
+    assert plan.count("Sort [") == 1, plan  # all windows share one order, so rows wait in memory once
 
 
 def test_lookups_too_large_to_broadcast_travel_to_the_panel(spark, data_root, capsys, monkeypatch):
