@@ -22,6 +22,7 @@ from panelcast.operators.encoding import (
 from panelcast.operators.features import feature_array, feature_names
 from panelcast.operators.group_lags import add_group_lags
 from panelcast.operators.lags import add_lags, write_lags, calendar_lag as lag_expr
+from panelcast.operators.panel import backfill_body_type
 from panelcast.operators.split import add_split_flags, role_bounds, role_filter
 from panelcast.operators.upsert import overwrite_partitions
 from panelcast.plans.common import Inputs
@@ -129,13 +130,12 @@ def feature_matrix(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT
 
     Car model and body type enter as first-seen codes.
     """
-    panel = Inputs(spark, data_dir, spec).feature_panel
-    # Stored once: both the lags and the codes need every panel row.
-    path = new_run_dir(job_dir(spark, "feature_matrix", data_dir))
-    panel.write.parquet(path)
-    panel = spark.read.schema(panel.schema).parquet(path)
-    codes = first_seen_codes(panel, ("model", "bodyType"))
-    coded = apply_codes(add_lags(panel, spec=spec), codes, ("bodyType", "model"))
+    inp = Inputs(spark, data_dir, spec)
+    # Where each car model first appears also tells where its body type does: the codes need no other panel rows.
+    firsts = inp.panel.groupBy("model").agg(F.min(F.struct("is_future", "seq")).alias("first")).select(
+        "model", F.lit(None).cast("string").alias("bodyType"), "first.*")
+    codes = first_seen_codes(backfill_body_type(firsts, inp.feeds.sales), ("model", "bodyType"))
+    coded = apply_codes(lag_table(inp), codes, ("bodyType", "model"))
     cols = [c if c not in ("bodyType", "model") else f"{c}_code" for c in feature_names(spec)]
     return coded.select("id", "adcode", "model", "mt",
                         F.col("label").cast("double").alias("label"),
