@@ -11,7 +11,8 @@ from panelcast.plans import forecast
 from panelcast.plans.common import Inputs
 from panelcast.plans.ingest import import_sales_folder
 from panelcast.sources import store
-from panelcast.sources.csv_io import write_csv
+from panelcast.sources.csv_folder import read_in_order
+from panelcast.sources.csv_io import missing_rows, write_csv
 from panelcast.sources.schemas import SALES
 from panelcast.streaming.sales_stream import streaming_covariate_enrichment
 
@@ -32,6 +33,30 @@ def test_folder_import_keeps_order_and_values(spark, scratch_dir):
     assert [tuple(r) for r in found] == [(r[0] + 1, *r[1:], codes[r[3]]) for r in rows]
 
 
+def test_large_file_is_imported_by_many_tasks(spark, scratch_dir):
+    """One file cut within quoted values; its lines are made up for the test."""
+    schema = "k long, s string"
+    texts = ["plain", "two\nlines", 'a "quoted"\n\nend', None, "", "long\n" * 60, "\r\n", '"\n"']
+    rows = [(i, texts[i * 5 % len(texts)]) for i in range(200)]
+    write_csv(spark.createDataFrame(rows, schema), f"{scratch_dir}/feed", single_file=True, order_by=["k"])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        found = read_in_order(spark, f"{scratch_dir}/feed", spark.createDataFrame([], schema).schema, f"{scratch_dir}/at")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in found.orderBy("position").collect()] == [(k + 1, k, s) for k, s in rows]
+    assert len(spark.read.parquet(f"{scratch_dir}/at").inputFiles()) > 10
+
+
+def test_missing_rows_are_counted_without_exchanging_equal_tables(spark, monkeypatch):
+    rows = [(1, None, "a"), (2, "a", None), (2, "a", None), (3, "x", "y")]
+    df = spark.createDataFrame(rows, "k int, s string, t string")
+    changed = spark.createDataFrame([(1, "a", None), *rows[1:2], *rows[3:]], df.schema)
+    assert missing_rows(df, changed) == (4, 3, 2)
+    monkeypatch.setattr(type(df), "exceptAll", None)
+    assert missing_rows(df, df.repartition(3)) == (4, 4, 0)
+
+
 def test_month_stays_readable_when_its_write_stops(spark, data_root, scratch_dir, monkeypatch):
     inputs = Inputs(spark, str(data_root / "sf0.001"))
     path = f"{scratch_dir}/panel"
