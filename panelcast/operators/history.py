@@ -35,7 +35,7 @@ def split_valid(sales: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> tuple[DataF
 def latest_lines(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
                  order_col: str = "line_no") -> DataFrame:
     """Keep, per series-month, the line with the largest ``order_col``; columns unchanged."""
-    keys = list(spec.series_month_keys)
+    keys = [*([PART] if PART in lines.columns else []), *spec.series_month_keys]
     cols = [c for c in lines.columns if c not in keys]
     picked = (lines.groupBy(*keys)
               .agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_line")))

@@ -15,14 +15,15 @@ size, while a state store would keep it all on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from panelcast.config import DEFAULT_SPEC, PanelSpec
 from panelcast.functions.columns import month_end_micros, valid_sales_line
-from panelcast.operators.history import SALES_COLUMNS
-from panelcast.operators.lags import add_lags
+from panelcast.operators.dealing import PART, deal_out, sized_for
+from panelcast.operators.history import SALES_COLUMNS, latest_lines
+from panelcast.operators.lags import add_lags, series_window
 from panelcast.operators.panel import attach_covariates
 from panelcast.operators.upsert import (STORED_LINES, append_partitioned, merge_lines, overwrite_partitions,
                                         read_history_table, read_lines, with_month)
@@ -228,18 +229,22 @@ def refresh_lags(spark: SparkSession, tables: HistoryTables, batch: DataFrame, v
     it. So each series of the batch is recomputed from its first changed month
     to ``max_lag`` months after its last one; no other series is touched.
     """
-    spec = tables.spec
-    keys = list(spec.series_keys)
-    changed = (with_month(batch.where(valid_sales_line(spec)), spec)
-               .groupBy(*[F.col(k).alias(f"_{k}") for k in keys])
-               .agg(F.min("mt").alias("_first"), F.max("mt").alias("_last")))
-    first, last = changed.agg(F.min("_first"), F.max("_last")).first()
+    lines = with_month(batch.where(valid_sales_line(tables.spec)), tables.spec)
+    first, last = lines.agg(F.min("mt"), F.max("mt")).first()
     if first is None:
         return
-    months = range(first - max_lag, last + max_lag + 1)
-    same_series = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-    rows = (read_history_table(spark, tables.history, months, spec)
-            .select(*keys, "mt", F.col(spec.target_col).alias("label")).join(changed, same_series))
+    spec = sized_for(tables.spec, spark, tables.history)
+    keys = list(spec.series_keys)
+    changed = deal_out(lines.groupBy(*keys).agg(F.min("mt").alias("_first"), F.max("mt").alias("_last")), spec)
+    stored = read_lines(spark, tables.history, range(first - max_lag, last + max_lag + 1)).select(
+        "line_no", *spec.series_month_keys, "mt", spec.target_col)
+    current = latest_lines(deal_out(stored, spec), spec).select(
+        PART, *keys, "mt", F.col(spec.target_col).alias("label"))
+    # The changed months are stacked on the lines of their series, which one sort then serves for the lags as well.
+    series = series_window(spec, dealt=True).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (current.unionByName(changed, allowMissingColumns=True)
+            .withColumns({c: F.max(c).over(series) for c in ("_first", "_last")})
+            .where(F.col("mt").isNotNull() & F.col("_first").isNotNull()))
     lagged = (add_lags(rows, (("label", max_lag),), spec)
               .where(F.col("mt").between(F.col("_first"), F.col("_last") + max_lag))
               .withColumn("version", F.lit(version).cast("long")))
@@ -258,10 +263,10 @@ def read_lags(spark: SparkSession, lag_path: str, max_lag: int = 12, spec: Panel
     schema = _lag_schema(max_lag, spec)
     stored = try_read_parquet(spark, lag_path, schema)
     if stored is None:
-        stored = spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).drop("version")
     keys = [*spec.series_keys, "mt"]
     values = [c for c in schema.names if c not in keys and c != "version"]
-    newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("_row"))
+    newest = deal_out(stored, sized_for(spec, spark, lag_path)).groupBy(PART, *keys).agg(F.max_by(F.struct(*values), "version").alias("_row"))
     return newest.select(*keys, "_row.*")
 
 
