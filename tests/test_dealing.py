@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import dealing
 from panelcast.operators.history import sales_history
 from panelcast.operators.lags import add_lags
+from panelcast.operators.series import month_rows, series_table
 from panelcast.plans.common import Inputs
 from panelcast.plans.panel_jobs import joined_panel_dump
 from panelcast.streaming.sales_stream import run_lag_refresh
@@ -29,6 +30,14 @@ def test_panel_has_as_many_tasks_as_its_feeds_need(spark, data_root, small_tasks
     assert dealt.exceptAll(plain.joined.select(*dealt.columns)).isEmpty() and dealt.count() == plain.joined.count()
 
 
+def test_series_are_gathered_where_their_months_are(spark, data_root, small_tasks):
+    inputs = Inputs(spark, str(data_root / "sf0.001"))
+    asked = inputs.feeds.requests.select("adcode", "model", F.lit(25).alias("mt"))
+    series = series_table(inputs.joined_history, asked, inputs.sized)
+    assert series.rdd.getNumPartitions() == inputs.sized.tasks
+    assert month_rows(series).count() == inputs.history.count()
+
+
 def test_stored_lags_are_read_by_as_many_tasks_as_they_need(spark, data_root, scratch_dir, small_tasks):
     source = str(data_root / "sf0.001" / "monthly_sales.parquet")
     lags = run_lag_refresh(spark, source, scratch_dir)
